@@ -9,12 +9,15 @@ Every job takes ``(spark, root)`` where ``root`` is a folder holding
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import DEFAULT_AS_OF
-from cartwheel.operators import (churn, clv, cohorts, dashboards, marts, orders, reports, revenue,
-                                 rfm, staging)
-from cartwheel.sources.tables import ShopTables
+from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, marts,
+                                 models, orders, profiles,
+                                 quality, reports, revenue, rfm, staging)
+from cartwheel.sources import feeds
+from cartwheel.sources.tables import ShopTables, table_path
 
 
 def _t(spark: SparkSession, root: str) -> ShopTables:
@@ -246,3 +249,147 @@ def product_margins(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_country_payment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return dashboards.revenue_by_country_payment(marts.fct_orders(t.orders, t.items), t.customers)
+
+
+# Raw extracts -------------------------------------------------------------------
+
+def order_feed_conform(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.order_feed_conform(_t(spark, root).order_feed)
+
+
+def item_feed_conform(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.item_feed_conform(t.item_feed, t.items)
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return extracts.feed_quarantine(t.order_feed, t.item_feed, t.customers, t.products, t.orders)
+
+
+def late_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return extracts.late_order_audit(t.order_feed, t.item_feed, t.orders)
+
+
+def resent_order_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return extracts.resent_order_changes(t.order_feed, t.orders)
+
+
+# Data quality -------------------------------------------------------------------
+
+def silver_models(t: ShopTables) -> dict[str, DataFrame]:
+    return {
+        "stg_customers": staging.stg_customers(t.customers),
+        "stg_products": staging.stg_products(t.products),
+        "stg_orders": staging.stg_orders(t.orders),
+        "stg_order_items": staging.stg_order_items(t.items),
+    }
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.not_null_violations(silver_models(_t(spark, root)))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_report(silver_models(_t(spark, root)))
+
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.orphan_key_report(t.customers, t.products, t.orders, t.items)
+
+
+def unexpected_values_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return quality.unexpected_values_report(staging.stg_orders(t.orders), customer_rfm(spark, root, as_of))
+
+
+def rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.rule_violations(t.customers, t.products, t.items, t.item_feed)
+
+
+def constraint_enforcement(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.constraint_enforcement(t.customers, t.products, t.orders, t.items)
+
+
+def model_set(t: ShopTables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The four Silver models and five Gold marts of a data folder."""
+    models = silver_models(t)
+    fct = marts.fct_orders(t.orders, t.items)
+    models.update({
+        "fct_orders": fct,
+        "dim_customers": marts.dim_customers(t.customers, t.orders, t.items, as_of),
+        "dim_products": marts.dim_products(t.products, t.orders, t.items),
+        "customer_rfm": marts.customer_rfm(fct, as_of),
+        "customer_clv": marts.customer_clv(fct),
+    })
+    return models
+
+
+def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.model_checks(model_set(_t(spark, root), as_of))
+
+
+def source_check(spark: SparkSession, root: str) -> DataFrame:
+    sources = {}
+    for name in quality.REQUIRED_SOURCE_COLUMNS:
+        try:
+            sources[name] = spark.read.parquet(table_path(root, name))
+        except AnalysisException:
+            sources[name] = None
+    return quality.source_check(spark, sources)
+
+
+def calendar_dim(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.calendar_dim_for(_t(spark, root).orders)
+
+
+# Market baskets -------------------------------------------------------------------
+
+def product_pairs(spark: SparkSession, root: str, min_count: int = 3, limit: int = 50) -> DataFrame:
+    return baskets.product_pairs(_t(spark, root).items, min_count, limit)
+
+
+def product_affinity(spark: SparkSession, root: str, min_count: int = 3, limit: int = 50) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.product_affinity(t.items, t.orders, t.products, min_count, limit)
+
+
+def category_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.category_pairs(t.items, t.products)
+
+
+def frequent_product_sets(spark: SparkSession, root: str, min_share="0.0005", max_size: int = 4) -> DataFrame:
+    return baskets.frequent_product_sets(_t(spark, root).items, min_share, max_size)
+
+
+# Approximate, profile and learned ---------------------------------------------------
+
+def monthly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.monthly_active_customers_approx(_t(spark, root).orders)
+
+
+def order_value_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.order_value_quantiles_approx(t.orders, t.items)
+
+
+def customer_360(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, root)
+    return profiles.customer_360(t.customers, t.orders, t.items, as_of)
+
+
+def churn_propensity_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                            horizon_days: int = 90) -> DataFrame:
+    t = _t(spark, root)
+    return models.churn_propensity_scores(t.customers, t.orders, t.items, as_of, horizon_days)
+
+
+def rfm_clusters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    t = _t(spark, root)
+    return models.rfm_clusters(t.orders, t.items, as_of, k)
