@@ -51,9 +51,10 @@ def _parser(kind: str):
     return parsing.parse_text
 
 
-def type_extract(raw: DataFrame, fields, target) -> DataFrame:
+def type_extract(raw: DataFrame, fields, target, keep=()) -> DataFrame:
     """Typed columns of ``target``, plus ``raw_fields`` (the row's text in
-    column order, NULLs kept) and ``parses`` (every field parsed)."""
+    column order, NULLs kept), ``parses`` (every field parsed) and the
+    columns named in ``keep``."""
     present = set(raw.columns)
     typed, ok = [], F.lit(True)
     for name, kind in fields:
@@ -66,15 +67,15 @@ def type_extract(raw: DataFrame, fields, target) -> DataFrame:
             value = F.lit(default) if default is not None else F.lit(None)
         typed.append(value.cast(dtype).alias(name))
     raw_cols = [F.col(n) if n in present else F.lit(None).cast("string") for n, _ in fields]
-    return raw.select(*typed, F.array(*raw_cols).alias(RAW), ok.alias(PARSES))
+    return raw.select(*typed, F.array(*raw_cols).alias(RAW), ok.alias(PARSES), *keep)
 
 
-def typed_orders(order_feed: DataFrame) -> DataFrame:
-    return type_extract(order_feed, ORDER_FIELDS, schemas.ORDERS)
+def typed_orders(order_feed: DataFrame, keep=()) -> DataFrame:
+    return type_extract(order_feed, ORDER_FIELDS, schemas.ORDERS, keep)
 
 
-def typed_items(item_feed: DataFrame) -> DataFrame:
-    return type_extract(item_feed, ITEM_FIELDS, schemas.ORDER_ITEMS)
+def typed_items(item_feed: DataFrame, keep=()) -> DataFrame:
+    return type_extract(item_feed, ITEM_FIELDS, schemas.ORDER_ITEMS, keep)
 
 
 def order_feed_conform(order_feed: DataFrame) -> DataFrame:
