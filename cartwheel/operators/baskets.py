@@ -109,7 +109,7 @@ def frequent_product_sets(items: DataFrame, min_share: float | str | Decimal = "
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     rows = baskets(items)
-    total = rows.select("order_id").distinct().count()
+    total = items.select("order_id").filter(F.col("order_id").isNotNull()).distinct().count()
     threshold = max(1, math.ceil(Decimal(str(min_share)) * total))
     support = item_support(rows).filter(F.col("baskets") >= threshold).select("product_id")
     rows = checkpoint(rows.join(support, "product_id", "left_semi"))

@@ -16,6 +16,8 @@ def oracle(name: str) -> str:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
