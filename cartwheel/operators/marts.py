@@ -51,7 +51,12 @@ def dim_customers(customers: DataFrame, orders: DataFrame, items: DataFrame,
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every customer: Silver attributes plus completed-order count, first and
     last order date, lifetime revenue and days since the last order."""
-    stats = _customer_order_stats(fct_orders(orders, items))
+    return dim_customers_from_fct(customers, fct_orders(orders, items), as_of)
+
+
+def dim_customers_from_fct(customers: DataFrame, fct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``dim_customers`` from an already built order fact."""
+    stats = _customer_order_stats(fct)
     joined = stg_customers(customers).join(stats, "customer_id", "left")
     return joined.select(
         "customer_id", "first_name", "last_name", "email", "country", "city", "signup_date",

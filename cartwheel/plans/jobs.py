@@ -16,6 +16,7 @@ from cartwheel import DEFAULT_AS_OF
 from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, marts,
                                  models, orders, profiles,
                                  quality, reports, revenue, rfm, staging)
+from cartwheel.functions.lineage import checkpoint
 from cartwheel.sources import feeds
 from cartwheel.sources.tables import ShopTables, table_path
 
@@ -319,10 +320,10 @@ def constraint_enforcement(spark: SparkSession, root: str) -> DataFrame:
 def model_set(t: ShopTables, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The four Silver models and five Gold marts of a data folder."""
     models = silver_models(t)
-    fct = marts.fct_orders(t.orders, t.items)
+    fct = checkpoint(marts.fct_orders(t.orders, t.items))
     models.update({
         "fct_orders": fct,
-        "dim_customers": marts.dim_customers(t.customers, t.orders, t.items, as_of),
+        "dim_customers": marts.dim_customers_from_fct(t.customers, fct, as_of),
         "dim_products": marts.dim_products(t.products, t.orders, t.items),
         "customer_rfm": marts.customer_rfm(fct, as_of),
         "customer_clv": marts.customer_clv(fct),
