@@ -91,3 +91,17 @@ def per_year(amount: Column, days: Column, digits: int = 2, years: Decimal | int
     """amount x 365 x years / days, exact, then rounded (a yearly rate from a span)."""
     scaled = (as_amount(amount) * F.lit(Decimal(365) * Decimal(str(years)))).cast(T.DecimalType(30, 6))
     return rounded_ratio(scaled, days.cast(T.DecimalType(10, 0)), digits)
+
+
+
+def with_integer_ratio(df, numerator: str, denominator: str, digits: int, name: str):
+    """Add ``name`` = numerator / denominator for non-negative integer
+    columns, rounded half away from zero to ``digits`` places using integer
+    division only: floor((2 n 10^d + m) / 2m) / 10^d. Exact for products of
+    large counts, where a decimal quotient could round twice. NULL when the
+    denominator is zero or NULL."""
+    scaled = f"(CAST({numerator} AS DECIMAL(38,0)) * {2 * 10 ** digits} + CAST({denominator} AS DECIMAL(38,0)))"
+    twice = f"(CAST({denominator} AS DECIMAL(38,0)) * 2)"
+    value = F.expr(f"CASE WHEN {denominator} > 0 THEN {scaled} div {twice} END")
+    return df.withColumn(name, (value.cast(T.DecimalType(38, 0))
+                                * F.lit(Decimal(1).scaleb(-digits))).cast(T.DecimalType(38, digits)))

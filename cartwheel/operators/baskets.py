@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.lineage import checkpoint
-from cartwheel.functions.money import as_count, rounded_ratio
+from cartwheel.functions.money import as_count, rounded_ratio, with_integer_ratio
 
 
 def baskets(items: DataFrame, item: str = "product_id") -> DataFrame:
@@ -81,6 +81,37 @@ def product_affinity(items: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
+def basket_lift(items: DataFrame, orders: DataFrame, products: DataFrame,
+                min_count: int = 3, limit: int = 50) -> DataFrame:
+    """The top product pairs of ``product_affinity`` with confidence in both
+    directions and lift = P(a and b) / (P(a) x P(b)) over all orders, each
+    exact and rounded half away from zero to 4 places.
+
+    Lift above 1 means the pair is bought together more often than two
+    independent products would be; it is the usual cross-sell ranking signal.
+    """
+    rows = baskets(items)
+    catalogued = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    support = item_support(rows)
+    pairs = pair_counts(rows.join(catalogued, "product_id", "left_semi"), "product_id", min_count)
+    top = pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit)
+    all_orders = orders.agg(F.count_distinct("order_id")).scalar()
+    out = (top.join(support.select(F.col("product_id").alias("item_a"), F.col("baskets").alias("_sa")), "item_a", "left")
+           .join(support.select(F.col("product_id").alias("item_b"), F.col("baskets").alias("_sb")), "item_b", "left"))
+    n = as_count(F.col("count"))
+    out = out.withColumn("_lift_num", F.col("count").cast("decimal(38,0)") * all_orders.cast("decimal(38,0)")) \
+        .withColumn("_lift_den", F.col("_sa").cast("decimal(38,0)") * F.col("_sb").cast("decimal(38,0)"))
+    out = with_integer_ratio(out, "_lift_num", "_lift_den", 4, "_lift")
+    return out.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+        F.col("count").alias("pair_count"),
+        rounded_ratio(n, as_count(all_orders), 4).cast("double").alias("support"),
+        rounded_ratio(n, as_count(F.col("_sa")), 4).cast("double").alias("confidence_a_to_b"),
+        rounded_ratio(n, as_count(F.col("_sb")), 4).cast("double").alias("confidence_b_to_a"),
+        F.col("_lift").cast("double").alias("lift"),
+    )
+
+
 def category_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders holding both categories of each pair category_a < category_b
     (byte order of the UTF-8 text); every pair seen at least once.

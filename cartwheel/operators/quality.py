@@ -48,11 +48,22 @@ def duplicate_values(df: DataFrame, column: str) -> DataFrame:
             .filter(F.col("occurrences") > 1))
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` that match no parent ``key``,
+    with the number of child rows carrying each.
+
+    Child rows are counted per value before the anti-join, so a value carried
+    by a large share of the rows joins as a single row.
+    """
+    keys = parent.select(F.col(key).alias("_cw_key")).filter(F.col("_cw_key").isNotNull()).distinct()
+    counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(keys, F.col(column) == F.col("_cw_key"), "left_anti")
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``key``."""
-    keys = parent.select(F.col(key).alias("_cw_key")).filter(F.col("_cw_key").isNotNull()).distinct()
-    return child.filter(F.col(column).isNotNull()) \
-        .join(keys, F.col(column) == F.col("_cw_key"), "left_anti")
+    missing = orphan_values(child, column, parent, key).select(column)
+    return child.join(missing, column, "left_semi")
 
 
 def unexpected_values(df: DataFrame, column: str, accepted: Iterable[str]) -> DataFrame:
@@ -185,8 +196,9 @@ def constraint_enforcement(customers: DataFrame, products: DataFrame, orders: Da
         for col, limit in schemas.LENGTH_LIMITS[table].items():
             parts.append(grouped(too_long(df, col, limit), table, "length", col, F.col(col)))
     for child, col, parent, key in schemas.REFERENCES:
-        parts.append(grouped(orphan_rows(tables[child], col, tables[parent], key), child, "references", col,
-                             _text(F.col(col))))
+        parts.append(orphan_values(tables[child], col, tables[parent], key).select(
+            F.lit(child).alias("table_name"), F.lit("references").alias("rule"), F.lit(col).alias("column_name"),
+            _text(F.col(col)).alias("value"), "rows"))
     parts.append(grouped(items.filter(F.col("quantity") <= 0), "order_items", "check", "quantity",
                          _text(F.col("quantity"))))
     return union_all(parts)
@@ -280,8 +292,10 @@ def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     for model, cols in not_null.items():
         parts.append(_not_null_checks(models[model], model, cols))
     for child, col, parent, key in relationships:
-        parts.append(_count_check(orphan_rows(models[child], col, models[parent], key), child, col,
-                                  "relationships"))
+        orphans = orphan_values(models[child], col, models[parent], key)
+        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
+            F.lit(child).alias("model"), F.lit(col).alias("column_name"), F.lit("relationships").alias("check_name"),
+            "failures"))
     for model, col, values in accepted:
         parts.append(_count_check(unexpected_values(models[model], col, values), model, col,
                                   "accepted_values"))

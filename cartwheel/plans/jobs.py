@@ -13,9 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import DEFAULT_AS_OF
-from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, marts,
-                                 models, orders, profiles,
-                                 quality, reports, revenue, rfm, staging)
+from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, gaps,
+                                 marts, models, orders, profiles, quality, reports, revenue, rfm, staging)
 from cartwheel.functions.lineage import checkpoint
 from cartwheel.sources import feeds
 from cartwheel.sources.tables import ShopTables, table_path
@@ -394,3 +393,15 @@ def churn_propensity_scores(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def rfm_clusters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     t = _t(spark, root)
     return models.rfm_clusters(t.orders, t.items, as_of, k)
+
+
+# Added analyses ---------------------------------------------------------------------
+
+def basket_lift(spark: SparkSession, root: str, min_count: int = 3, limit: int = 50) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.basket_lift(t.items, t.orders, t.products, min_count, limit)
+
+
+def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return gaps.customer_order_gaps(t.orders, t.customers)

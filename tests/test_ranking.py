@@ -63,3 +63,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_a_hot_group_is_spread_over_many_tasks(spark):
+    from cartwheel.functions.ranking import with_positions
+
+    # Every row belongs to one group: a window partitioned by the group would
+    # put them all in one task; range partitioning on the full order does not.
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 20000, numPartitions=8).select(F.lit(1).alias("g"), F.col("id"),
+                                                           (F.col("id") % 7).alias("v"))
+        positioned, n = with_positions(df, [F.col("g"), F.col("v"), F.col("id")], "pos")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert n == 20000
+    per_task = positioned.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < n
+    assert sorted(r["pos"] for r in positioned.select("pos").collect()) == list(range(1, n + 1))
