@@ -72,6 +72,11 @@ def unexpected_values(df: DataFrame, column: str, accepted: Iterable[str]) -> Da
             .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
 
 
+def rule_breaks(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows that break ``predicate``; a NULL result passes, as in SQL CHECK."""
+    return df.filter(~F.coalesce(predicate, F.lit(True)))
+
+
 def too_long(df: DataFrame, column: str, limit: int) -> DataFrame:
     """Rows whose text in ``column`` has more than ``limit`` characters."""
     return df.filter(F.char_length(F.col(column)) > limit)

@@ -36,6 +36,30 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         raise
 
 
+def load_full_refresh(df: DataFrame, target: str) -> int:
+    """Replace the table at ``target`` with ``df`` and return the rows
+    written. Empty input writes nothing and leaves the target as it was."""
+    if df.isEmpty():
+        return 0
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target).count()
+
+
+def load_incremental(df: DataFrame, target: str, watermark: str) -> int:
+    """Append the rows of ``df`` whose ``watermark`` is strictly above the
+    target's largest value (all rows when the target is absent or empty) and
+    return the rows written. Rerunning with the same input writes nothing."""
+    spark = df.sparkSession
+    stored = read_stored(spark, target, df.schema)
+    mark = stored.agg(F.max(watermark)).first()[0] if stored is not None else None
+    new = df if mark is None else df.filter(F.col(watermark) > F.lit(mark))
+    if new.isEmpty():
+        return 0
+    before = stored.count() if stored is not None else 0
+    new.write.mode("append").parquet(target)
+    return spark.read.parquet(target).count() - before
+
+
 def write_quarantine(rows: DataFrame, source: str, path: str) -> None:
     """Replace the quarantine of one extract with its failing rows."""
     rows.select(F.lit(source).alias("source"), F.col(RAW).alias("fields"), "reason") \

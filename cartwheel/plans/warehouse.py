@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 from cartwheel import DEFAULT_AS_OF
 from cartwheel.operators import marts, quality, staging
+from cartwheel.operators.calendar import calendar_dim_for
 from cartwheel.plans.loading import read_stored
 from cartwheel.sources import schemas
+from cartwheel.sources.csv import conform_to_schema, extract_sources
 
 BRONZE_TABLES = ("customers", "products", "shop_orders", "order_items")
 SILVER_OF = {"customers": "stg_customers", "products": "stg_products", "shop_orders": "stg_orders",
@@ -126,3 +128,48 @@ def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, DataFrame], ro
     if raise_on_failed_checks and any(not c["passed"] for c in checks):
         raise QualityCheckFailed(report, checks)
     return report
+
+
+def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "table",
+                partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """Publish a model as a temporary view (``kind='view'``) or as a Parquet
+    table under ``root/layer/name``, optionally partitioned by columns and
+    sorted within files (so readers skip row groups by those columns).
+    Returns the published model."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table":
+        raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    path = _path(root, layer, name)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def refresh_from_csv(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF,
+                     raise_on_failed_checks: bool = True) -> DataFrame:
+    """Daily refresh from a folder of source CSV files (customers.csv,
+    products.csv, orders.csv or shop_orders.csv, order_items.csv): conform
+    each to its Bronze schema, write the calendar dimension over the order
+    span, then run ``refresh_warehouse``. A missing source fails the run."""
+    sources = extract_sources(spark, source_dir)
+    missing = [t for t in BRONZE_TABLES if t not in sources]
+    if missing:
+        raise FileNotFoundError(f"missing sources in {source_dir}: {missing}")
+    extracts = {t: conform_to_schema(sources[t], t) for t in BRONZE_TABLES}
+
+    def write_calendar() -> None:
+        calendar_dim_for(spark.read.parquet(_path(root, "bronze", "shop_orders"))) \
+            .write.mode("overwrite").parquet(_path(root, "bronze", "date_dim"))
+
+    try:
+        report = refresh_warehouse(spark, extracts, root, as_of, raise_on_failed_checks)
+    except QualityCheckFailed:
+        write_calendar()
+        raise
+    write_calendar()
+    return report
