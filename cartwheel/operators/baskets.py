@@ -33,15 +33,25 @@ def item_support(basket_rows: DataFrame, item: str = "product_id") -> DataFrame:
     return basket_rows.groupBy(item).agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def pair_counts(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1) -> DataFrame:
-    """(item_a, item_b, count) over baskets with item_a < item_b, keeping
-    counts >= min_count."""
+def frequent_baskets(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1) -> DataFrame:
+    """Basket rows of items found in at least ``min_count`` baskets,
+    checkpointed: they feed both sides of the pair self-join and the item
+    supports, so the scan, deduplication and pruning run once. Pruning is
+    lossless for pairs and keeps the support of every remaining item."""
     if min_count > 1:
         frequent = item_support(basket_rows, item).filter(F.col("baskets") >= min_count).select(item)
         basket_rows = basket_rows.join(frequent, item, "left_semi")
-    a = basket_rows.select("order_id", F.col(item).alias("item_a"))
-    b = basket_rows.select("order_id", F.col(item).alias("item_b"))
-    pairs = a.join(b, "order_id").filter(F.col("item_a") < F.col("item_b"))
+    return checkpoint(basket_rows)
+
+
+def pair_counts(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1) -> DataFrame:
+    """(item_a, item_b, count) over baskets with item_a < item_b, keeping
+    counts >= min_count. ``basket_rows`` should come from ``frequent_baskets``
+    with the same ``min_count``."""
+    a, b = basket_rows.alias("a"), basket_rows.alias("b")
+    pairs = a.join(b, F.col("a.order_id") == F.col("b.order_id")) \
+        .filter(F.col(f"a.{item}") < F.col(f"b.{item}")) \
+        .select(F.col(f"a.{item}").alias("item_a"), F.col(f"b.{item}").alias("item_b"))
     counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("count"))
     return counted.filter(F.col("count") >= min_count) if min_count > 1 else counted
 
@@ -49,7 +59,7 @@ def pair_counts(basket_rows: DataFrame, item: str = "product_id", min_count: int
 def product_pairs(items: DataFrame, min_count: int = 3, limit: int = 50) -> DataFrame:
     """The ``limit`` product pairs bought together in the most baskets, among
     pairs seen in at least ``min_count``; ties by product ids."""
-    pairs = pair_counts(baskets(items), "product_id", min_count)
+    pairs = pair_counts(frequent_baskets(baskets(items), "product_id", min_count), "product_id", min_count)
     return pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit).select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("count").alias("times_bought_together"))
@@ -59,10 +69,10 @@ def product_affinity(items: DataFrame, orders: DataFrame, products: DataFrame,
                      min_count: int = 3, limit: int = 50) -> DataFrame:
     """Frequent pairs of catalogued products with names, support (share of all
     orders) and confidence from the lower-id product to the other, to 4 places."""
-    rows = baskets(items)
     catalogued = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    rows = frequent_baskets(baskets(items).join(catalogued, "product_id", "left_semi"), "product_id", min_count)
     support = item_support(rows)
-    pairs = pair_counts(rows.join(catalogued, "product_id", "left_semi"), "product_id", min_count)
+    pairs = pair_counts(rows, "product_id", min_count)
     top = pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit)
     all_orders = orders.agg(F.count_distinct("order_id")).scalar()
     names = products.select("product_id", "product_name")
@@ -90,10 +100,10 @@ def basket_lift(items: DataFrame, orders: DataFrame, products: DataFrame,
     Lift above 1 means the pair is bought together more often than two
     independent products would be; it is the usual cross-sell ranking signal.
     """
-    rows = baskets(items)
     catalogued = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    rows = frequent_baskets(baskets(items).join(catalogued, "product_id", "left_semi"), "product_id", min_count)
     support = item_support(rows)
-    pairs = pair_counts(rows.join(catalogued, "product_id", "left_semi"), "product_id", min_count)
+    pairs = pair_counts(rows, "product_id", min_count)
     top = pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit)
     all_orders = orders.agg(F.count_distinct("order_id")).scalar()
     out = (top.join(support.select(F.col("product_id").alias("item_a"), F.col("baskets").alias("_sa")), "item_a", "left")
@@ -122,7 +132,7 @@ def category_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     order_products = baskets(items)
     cats = products.select("product_id", "category").filter(F.col("category").isNotNull())
     order_cats = order_products.join(cats, "product_id", "inner").select("order_id", "category").distinct()
-    pairs = pair_counts(order_cats, "category")
+    pairs = pair_counts(frequent_baskets(order_cats, "category"), "category")
     return pairs.select(F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"),
                         F.col("count").alias("co_occurrences"))
 
