@@ -405,3 +405,7 @@ def basket_lift(spark: SparkSession, root: str, min_count: int = 3, limit: int =
 def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return gaps.customer_order_gaps(t.orders, t.customers)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.repeat_purchase_rate(_t(spark, root).orders)
