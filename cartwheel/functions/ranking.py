@@ -14,13 +14,18 @@ whole cluster instead:
 Position = partition offset + position within the partition. Ranks, tiles and
 per-group sequence numbers follow from positions with aggregations and joins
 whose keys are unique or pre-aggregated.
+
+The input is checkpointed and counted first. When it has at most
+``cartwheel.ranking.singleTaskMaxRows`` rows (session setting, default one
+million), the plain window functions run instead: every group is then bounded
+by that count, and one task handles it faster than the distributed steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.lineage import checkpoint
@@ -28,6 +33,20 @@ from cartwheel.functions.lineage import checkpoint
 _PART = "_cw_part"
 _ROWID = "_cw_rowid"
 
+SINGLE_TASK_ROWS = "cartwheel.ranking.singleTaskMaxRows"
+DEFAULT_SINGLE_TASK_ROWS = 1_000_000
+
+
+def single_task_limit(df: DataFrame) -> int:
+    """Largest input, in rows, that is ranked with a plain window in one task."""
+    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS, str(DEFAULT_SINGLE_TASK_ROWS)))
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and return it with its row count."""
+    df = checkpoint(df)
+    return df, df.count()
+
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``order``.
@@ -69,6 +88,14 @@ def ntile_from_position(position: Column, n: int, tiles: int) -> Column:
 
 def with_ntile(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 4) -> DataFrame:
     """Add ``name`` = NTILE(tiles) over the total order ``order``."""
+    df, n = materialize(df)
+    if n <= single_task_limit(df):
+        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
+    return with_ntile_distributed(df, order, name, tiles)
+
+
+def with_ntile_distributed(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 4) -> DataFrame:
+    """NTILE(tiles) from cluster-wide positions, for inputs of any size."""
     positioned, n = with_positions(df, order, "_cw_pos")
     return positioned.withColumn(name, ntile_from_position(F.col("_cw_pos"), n, tiles)).drop("_cw_pos")
 
@@ -81,6 +108,13 @@ def with_group_sequence(df: DataFrame, group: Sequence[str], order: Sequence[Col
     ``order`` must make the order within a group total. Works for groups of any
     size: a hot group is spread over several range partitions.
     """
+    df, n = materialize(df)
+    if n <= single_task_limit(df):
+        w = Window.partitionBy(*group).orderBy(*order)
+        out = df.withColumn(name, F.row_number().over(w).cast("int"))
+        for c in previous:
+            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+        return out
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     positioned, _ = with_positions(df, full_order, "_cw_pos")
     firsts = positioned.groupBy(*group).agg(F.min("_cw_pos").alias("_cw_first"))
@@ -110,6 +144,16 @@ def with_group_rank(df: DataFrame, group: Sequence[str], value: str, tiebreak: s
     ``smaller_name`` adds the number of rows in the group with a strictly
     smaller value; ``size_name`` adds the group size.
     """
+    df, n = materialize(df)
+    if n <= single_task_limit(df):
+        larger_first = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
+        smaller_first = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())
+        out = df.withColumn(rank_name, F.rank().over(larger_first).cast("int"))
+        if smaller_name:
+            out = out.withColumn(smaller_name, (F.rank().over(smaller_first) - 1).cast("long"))
+        if size_name:
+            out = out.withColumn(size_name, F.count(F.lit(1)).over(Window.partitionBy(*group)).cast("long"))
+        return out
     order = ([F.col(g).asc_nulls_first() for g in group]
              + [F.col(value).desc_nulls_first(), F.col(tiebreak).asc()])
     positioned, _ = with_positions(df, order, "_cw_pos")

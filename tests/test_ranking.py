@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.ranking import with_group_rank, with_group_sequence, with_ntile
+from cartwheel.functions.ranking import SINGLE_TASK_ROWS, with_group_rank, with_group_sequence, with_ntile
+
+
+@pytest.fixture(params=["distributed", "single_task"])
+def path(spark, request):
+    """Run a test once with the cluster-wide path forced and once with the
+    single-task window path."""
+    spark.conf.set(SINGLE_TASK_ROWS, "0" if request.param == "distributed" else "100000000")
+    yield request.param
+    spark.conf.unset(SINGLE_TASK_ROWS)
 
 
 def _rows(n: int, seed: int, groups: int, values: int):
@@ -23,7 +32,7 @@ def _rows(n: int, seed: int, groups: int, values: int):
 
 
 @pytest.mark.parametrize("n,parts", [(0, 3), (1, 1), (3, 2), (4, 5), (7, 3), (1001, 7), (2500, 16)])
-def test_ntile_matches_window(spark, n, parts):
+def test_ntile_matches_window(spark, path, n, parts):
     df = spark.createDataFrame(_rows(n, n, 5, 13), "id long, g long, v long").repartition(parts)
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
     ours = {r["id"]: r["t"] for r in with_ntile(df, order, "t").collect()}
@@ -31,7 +40,7 @@ def test_ntile_matches_window(spark, n, parts):
     assert ours == plain
 
 
-def test_group_sequence_matches_row_number_and_lag(spark):
+def test_group_sequence_matches_row_number_and_lag(spark, path):
     df = spark.createDataFrame(_rows(3000, 1, 6, 40), "id long, g long, v long").repartition(9)
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
     ours = with_group_sequence(df, ["g"], order, name="seq", previous=["v", "id"]).collect()
@@ -42,7 +51,7 @@ def test_group_sequence_matches_row_number_and_lag(spark):
            {r["id"]: (r["seq"], r["pv"], r["pid"]) for r in plain}
 
 
-def test_group_rank_matches_rank_and_percent_rank(spark):
+def test_group_rank_matches_rank_and_percent_rank(spark, path):
     df = spark.createDataFrame(_rows(2000, 2, 4, 25), "id long, g long, v long").repartition(6)
     ours = with_group_rank(df, ["g"], "v", "id", rank_name="rk", smaller_name="smaller", size_name="n").collect()
     desc = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())
@@ -53,15 +62,30 @@ def test_group_rank_matches_rank_and_percent_rank(spark):
            {r["id"]: (r["rk"], r["smaller"], r["n"]) for r in plain}
 
 
+@pytest.mark.parametrize("name", ["rfm_scores", "customer_rfm", "order_sequence", "country_spend_rank"])
+def test_both_paths_agree(spark, sf001, name):
+    from cartwheel.plans import jobs
+
+    single = sorted(getattr(jobs, name)(spark, sf001).collect())
+    spark.conf.set(SINGLE_TASK_ROWS, "0")
+    try:
+        spread = sorted(getattr(jobs, name)(spark, sf001).collect())
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS)
+    assert single == spread
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     from cartwheel.plans import jobs
 
+    spark.conf.set(SINGLE_TASK_ROWS, "0")
     first = sorted(jobs.rfm_scores(spark, sf0001).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         second = sorted(jobs.rfm_scores(spark, sf0001).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset(SINGLE_TASK_ROWS)
     assert first == second
 
 
