@@ -3,9 +3,15 @@
 Extract files land in a folder as CSV with a header and are read as a file
 stream with a declared all-text schema. Progress (files seen, aggregation
 state) lives in the query's checkpoint folder, so a restarted query resumes
-where it stopped. Results are written from ``foreachBatch`` by replacing the
-output folder with the complete result table of the batch, which makes a
-replayed batch harmless: the same batch writes the same rows.
+where it stopped.
+
+Ingestion keeps, per order id, the set of distinct raw versions in streaming
+state and runs in update mode: each micro-batch writes decisions only for the
+order ids whose versions changed, into its own ``changes/batch_id=N`` folder.
+A replayed batch overwrites its own folder with the same rows, so every
+decision is recorded exactly once; readers take each order id's latest
+decision. The per-day counts are small (one row per date and status), so that
+query writes its complete result each batch.
 """
 
 from __future__ import annotations
@@ -62,9 +68,9 @@ def decide_orders(versions: DataFrame, customers: DataFrame, stored_orders: Data
 def start_order_ingest(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                        stored_orders: DataFrame, customers: DataFrame, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start ingesting the extract folder into ``output_dir/orders`` (one row
-    per appended order, typed as stored orders) and ``output_dir/quarantine``
-    (failing rows with their reason).
+    """Start ingesting the extract folder; read the result with
+    ``ingested_orders`` (one row per appended order, typed as stored orders)
+    and ``ingest_quarantine`` (failing rows with their reason).
 
     Quarantined: rows that fail parsing, lack customer_id or order_date, name
     an unknown customer, carry an order_id already stored, or share an
@@ -76,17 +82,37 @@ def start_order_ingest(spark: SparkSession, source_dir: str, output_dir: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decided = decide_orders(batch, customers, stored_orders, mark)
-        _replace(decided.filter(F.col("reason").isNull()).select(*ORDER_NAMES), f"{output_dir}/orders")
-        _replace(decided.filter(F.col("reason").isNotNull() & (F.col("reason") != "at_or_below_mark"))
-                 .select(F.lit("order_feed").alias("source"), F.col(RAW).alias("fields"), "reason"),
-                 f"{output_dir}/quarantine")
+        _replace(decided.select(*ORDER_NAMES, RAW, "reason"), f"{output_dir}/changes/batch_id={batch_id}")
 
-    writer = versions.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir) \
+    writer = versions.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir) \
         .foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def ingest_decisions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each order id's latest decision rows (one per raw version)."""
+    changes = spark.read.parquet(f"{output_dir}/changes")
+    latest = changes.groupBy("order_id").agg(F.max("batch_id").alias("_latest"))
+    joined = changes.join(latest, changes["order_id"].eqNullSafe(latest["order_id"]), "inner")
+    return joined.filter(F.col("batch_id") == F.col("_latest")).select(changes["*"]).drop("batch_id")
+
+
+def ingested_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Orders appended by the ingest, typed as stored orders."""
+    decided = ingest_decisions(spark, output_dir)
+    return decided.filter(F.col("reason").isNull()).select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.ORDERS])
+
+
+def ingest_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Extract rows the ingest refused, with the reason (rows dropped by the
+    date mark are not quarantined)."""
+    decided = ingest_decisions(spark, output_dir)
+    return decided.filter(F.col("reason").isNotNull() & (F.col("reason") != "at_or_below_mark")) \
+        .select(F.lit("order_feed").alias("source"), F.col(RAW).alias("fields"), "reason")
+
+
 def start_orders_per_day(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a live count of distinct orders and customers per order date and

@@ -25,16 +25,17 @@ def test_ingest_survives_restart_and_quarantines_conflicts(spark, tmp_path):
                           "10,1,2024-07-01,completed,upi,1.00", "12,1,2024-07-02,pending,cod,2.00"])
     q = streaming.start_order_ingest(spark, src, out, ckpt, o, c)
     q.awaitTermination()
-    first = {r["order_id"] for r in spark.read.parquet(f"{out}/orders").collect()}
+    first = {r["order_id"] for r in streaming.ingested_orders(spark, out).collect()}
     assert first == {10, 11, 12}
     _write(src, "b.csv", ["12,2,2024-07-02,pending,cod,2.00", "13,77,2024-07-03,completed,upi,1.00",
                           "14,1,2024-01-01,completed,upi,1.00", "1,1,2024-07-05,completed,upi,1.00",
                           "15,1,02/07/2024,completed,upi,1.00"])
     q = streaming.start_order_ingest(spark, src, out, ckpt, o, c)
     q.awaitTermination()
-    final = spark.read.schema(schemas.ORDERS).parquet(f"{out}/orders")
+    final = streaming.ingested_orders(spark, out)
+    assert final.schema == schemas.ORDERS
     assert sorted(r["order_id"] for r in final.collect()) == [10, 11]
-    reasons = sorted((r["fields"][0], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    reasons = sorted((r["fields"][0], r["reason"]) for r in streaming.ingest_quarantine(spark, out).collect())
     assert reasons == [("1", "order_already_stored"), ("12", "conflicting_versions"),
                        ("12", "conflicting_versions"), ("13", "unknown_customer"), ("15", "unparseable")]
 
