@@ -255,17 +255,39 @@ def _count_check(df: DataFrame, model: str, column: str, check: str) -> DataFram
         "failures")
 
 
-def _not_null_checks(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """All not-null checks of one model in a single pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return counts.select(F.expr(f"stack({len(columns)}, {stack}) as (column_name, failures)")).select(
-        F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("check_name"), "failures")
+def _column_checks(df: DataFrame, model: str, column: str, checks: set[str],
+                   parent: tuple[DataFrame, str] | None) -> DataFrame:
+    """Not-null, unique and relationship checks of one column from a single
+    per-value count: NULL rows, non-NULL values seen twice or more, and rows
+    whose value has no parent key."""
+    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    value = F.col(column)
+    orphan = F.lit(0)
+    if parent is not None:
+        pdf, key = parent
+        keys = pdf.select(F.col(key).alias("_cw_key")).filter(F.col("_cw_key").isNotNull()).distinct() \
+            .withColumn("_cw_found", F.lit(True))
+        per_value = per_value.join(keys, value == F.col("_cw_key"), "left")
+        orphan = F.when(value.isNotNull() & F.col("_cw_found").isNull(), F.col("_n"))
+    stats = per_value.agg(
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("not_null"),
+        F.count_if(value.isNotNull() & (F.col("_n") > 1)).cast("long").alias("unique"),
+        F.coalesce(F.sum(orphan), F.lit(0)).cast("long").alias("relationships"),
+    )
+    wanted = [c for c in ("unique", "not_null", "relationships") if c in checks]
+    stack = ", ".join(f"'{c}', `{c}`" for c in wanted)
+    return stats.select(F.expr(f"stack({len(wanted)}, {stack}) as (check_name, failures)")).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), "check_name", "failures")
 
 
 def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     """Run the 31 Silver and Gold checks; one row per check with its failures
-    and whether it passed."""
+    and whether it passed.
+
+    Each checked column is profiled once (a count per value) for all of its
+    not-null, unique and relationship checks.
+    """
+    checks: dict[tuple[str, str], set[str]] = {}
     unique = {
         "stg_customers": ["customer_id", "email"], "stg_products": ["product_id"],
         "stg_orders": ["order_id"], "stg_order_items": ["order_item_id"],
@@ -280,27 +302,29 @@ def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
         "fct_orders": ["order_id", "customer_id"],
         "customer_rfm": ["customer_id"], "customer_clv": ["customer_id"],
     }
-    relationships = [
-        ("stg_orders", "customer_id", "stg_customers", "customer_id"),
-        ("stg_order_items", "order_id", "stg_orders", "order_id"),
-        ("stg_order_items", "product_id", "stg_products", "product_id"),
-        ("fct_orders", "customer_id", "dim_customers", "customer_id"),
-    ]
+    relationships = {
+        ("stg_orders", "customer_id"): ("stg_customers", "customer_id"),
+        ("stg_order_items", "order_id"): ("stg_orders", "order_id"),
+        ("stg_order_items", "product_id"): ("stg_products", "product_id"),
+        ("fct_orders", "customer_id"): ("dim_customers", "customer_id"),
+    }
     accepted = [
         ("stg_orders", "order_status", schemas.ORDER_STATUSES),
         ("customer_rfm", "rfm_segment", schemas.RFM_SEGMENTS),
     ]
+    for kind, spec in (("unique", unique), ("not_null", not_null)):
+        for model, cols in spec.items():
+            for col in cols:
+                checks.setdefault((model, col), set()).add(kind)
+    for key in relationships:
+        checks.setdefault(key, set()).add("relationships")
     parts = []
-    for model, cols in unique.items():
-        for col in cols:
-            parts.append(_count_check(duplicate_values(models[model], col), model, col, "unique"))
-    for model, cols in not_null.items():
-        parts.append(_not_null_checks(models[model], model, cols))
-    for child, col, parent, key in relationships:
-        orphans = orphan_values(models[child], col, models[parent], key)
-        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
-            F.lit(child).alias("model"), F.lit(col).alias("column_name"), F.lit("relationships").alias("check_name"),
-            "failures"))
+    for (model, col), kinds in checks.items():
+        parent = None
+        if "relationships" in kinds:
+            pmodel, pkey = relationships[(model, col)]
+            parent = (models[pmodel], pkey)
+        parts.append(_column_checks(models[model], model, col, kinds, parent))
     for model, col, values in accepted:
         parts.append(_count_check(unexpected_values(models[model], col, values), model, col,
                                   "accepted_values"))
