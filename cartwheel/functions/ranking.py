@@ -15,10 +15,11 @@ Position = partition offset + position within the partition. Ranks, tiles and
 per-group sequence numbers follow from positions with aggregations and joins
 whose keys are unique or pre-aggregated.
 
-The input is checkpointed and counted first. When it has at most
-``cartwheel.ranking.singleTaskMaxRows`` rows (session setting, default one
-million), the plain window functions run instead: every group is then bounded
-by that count, and one task handles it faster than the distributed steps.
+The input is checkpointed and measured first. When the rows one window task
+would hold (all rows for a global order, the largest group for a per-group
+order) are at most ``cartwheel.ranking.singleTaskMaxRows`` (session setting,
+default one million), the plain window functions run instead: every task is
+then bounded by that count and runs faster than the distributed steps.
 """
 
 from __future__ import annotations
@@ -48,6 +49,13 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return df, df.count()
 
 
+def largest_group(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows in the largest group (combined map-side, so a hot group is cheap
+    to count)."""
+    top = df.groupBy(*group).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``order``.
 
@@ -108,8 +116,8 @@ def with_group_sequence(df: DataFrame, group: Sequence[str], order: Sequence[Col
     ``order`` must make the order within a group total. Works for groups of any
     size: a hot group is spread over several range partitions.
     """
-    df, n = materialize(df)
-    if n <= single_task_limit(df):
+    df = checkpoint(df)
+    if largest_group(df, group) <= single_task_limit(df):
         w = Window.partitionBy(*group).orderBy(*order)
         out = df.withColumn(name, F.row_number().over(w).cast("int"))
         for c in previous:
@@ -144,8 +152,8 @@ def with_group_rank(df: DataFrame, group: Sequence[str], value: str, tiebreak: s
     ``smaller_name`` adds the number of rows in the group with a strictly
     smaller value; ``size_name`` adds the group size.
     """
-    df, n = materialize(df)
-    if n <= single_task_limit(df):
+    df = checkpoint(df)
+    if largest_group(df, group) <= single_task_limit(df):
         larger_first = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
         smaller_first = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())
         out = df.withColumn(rank_name, F.rank().over(larger_first).cast("int"))
