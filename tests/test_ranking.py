@@ -107,3 +107,22 @@ def test_a_hot_group_is_spread_over_many_tasks(spark):
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < n
     assert sorted(r["pos"] for r in positioned.select("pos").collect()) == list(range(1, n + 1))
+
+
+def test_largest_group_decides_the_path(spark):
+    # One group of 150 rows and many small ones: with a limit of 100 only the
+    # large group is too big for one task, so the cluster-wide path is taken.
+    rows = [(i, 0 if i < 150 else i, i % 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, g long, v long")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    spark.conf.set(SINGLE_TASK_ROWS, "100")
+    try:
+        spread = with_group_sequence(df, ["g"], order, name="seq")
+        spread_plan = spread._jdf.queryExecution().executedPlan().toString()
+        spread_rows = {r["id"]: r["seq"] for r in spread.collect()}
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS)
+    windowed = with_group_sequence(df, ["g"], order, name="seq")
+    assert "Window" not in spread_plan
+    assert "Window" in windowed._jdf.queryExecution().executedPlan().toString()
+    assert spread_rows == {r["id"]: r["seq"] for r in windowed.collect()}
