@@ -77,6 +77,19 @@ def rule_breaks(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(True)))
 
 
+def length_breaks(df: DataFrame, limits: Mapping[str, int], key: str | None = None) -> DataFrame:
+    """(column_name, value[, row_id]) for every text longer than its limit,
+    all columns of ``limits`` checked in one pass over ``df``."""
+    checks = []
+    for c, n in limits.items():
+        parts = [F.lit(c).alias("column_name"), F.col(c).alias("value")]
+        if key is not None:
+            parts.append(_text(F.col(key)).alias("row_id"))
+        checks.append(F.when(F.char_length(c) > n, F.struct(*parts)))
+    found = df.select(F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_b"))
+    return found.select("_b.*")
+
+
 def too_long(df: DataFrame, column: str, limit: int) -> DataFrame:
     """Rows whose text in ``column`` has more than ``limit`` characters."""
     return df.filter(F.char_length(F.col(column)) > limit)
@@ -159,9 +172,9 @@ def rule_violations(customers: DataFrame, products: DataFrame, items: DataFrame,
     quantity > 0, unit_price >= 0, unit_cost >= 0 and text length limits."""
     parts = []
     for table, df in (("customers", customers), ("products", products)):
-        key = _text(F.col(schemas.KEYS[table]))
-        for col, limit in schemas.LENGTH_LIMITS[table].items():
-            parts.append(_rule_rows(df, table, "max_length", col, F.char_length(col) > limit, key, F.col(col)))
+        breaks = length_breaks(df, schemas.LENGTH_LIMITS[table], schemas.KEYS[table])
+        parts.append(breaks.select(F.lit(table).alias("table_name"), F.lit("max_length").alias("rule"),
+                                   "column_name", "row_id", "value"))
     pkey = _text(F.col("product_id"))
     parts.append(_rule_rows(products, "products", "price_nonnegative", "unit_price",
                             F.col("unit_price") < 0, pkey, _text(F.col("unit_price"))))
@@ -198,8 +211,10 @@ def constraint_enforcement(customers: DataFrame, products: DataFrame, orders: Da
             parts.append(duplicate_values(df, col).select(
                 F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
                 _text(F.col(col)).alias("value"), F.col("occurrences").alias("rows")))
-        for col, limit in schemas.LENGTH_LIMITS[table].items():
-            parts.append(grouped(too_long(df, col, limit), table, "length", col, F.col(col)))
+        if schemas.LENGTH_LIMITS[table]:
+            breaks = length_breaks(df, schemas.LENGTH_LIMITS[table])
+            parts.append(breaks.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(table).alias("table_name"), F.lit("length").alias("rule"), "column_name", "value", "rows"))
     for child, col, parent, key in schemas.REFERENCES:
         parts.append(orphan_values(tables[child], col, tables[parent], key).select(
             F.lit(child).alias("table_name"), F.lit("references").alias("rule"), F.lit(col).alias("column_name"),

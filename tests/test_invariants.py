@@ -116,3 +116,17 @@ def test_gold_checks_pass_on_clean_shop(spark):
               "customer_clv": marts.customer_clv(fct)}
     checks = quality.model_checks(models).collect()
     assert len(checks) == 31 and all(r["passed"] for r in checks)
+
+
+def test_length_limits_in_one_pass(spark):
+    c, p, o, i = shop(spark)
+    # A made-up customer with a 101-character first name and a 51-character segment.
+    long_rows = CUSTOMERS + [(9, "x" * 101, "Ok", "ok@example.com", "Peru", "Lima", None, "s" * 51)]
+    cust = _customers(spark, long_rows)
+    bronze = {(r["rule"], r["column_name"], r["rows"]) for r in
+              quality.constraint_enforcement(cust, p, o, i).collect()}
+    assert bronze == {("length", "first_name", 1), ("length", "customer_segment", 1)}
+    empty_feed = spark.createDataFrame([], schemas.ITEM_FEED)
+    rules = {(r["rule"], r["column_name"], r["row_id"]) for r in
+             quality.rule_violations(cust, p, i, empty_feed).collect()}
+    assert rules == {("max_length", "first_name", "9"), ("max_length", "customer_segment", "9")}
