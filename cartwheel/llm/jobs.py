@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import exact_dedup, line_dedup, url_reputation
+from cartwheel.llm import exact_dedup, language, line_dedup, toxicity, url_reputation
+from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
 #: Url rules agreed for the web crawl: hosts with their subdomains, and a path prefix.
@@ -37,3 +38,19 @@ def common_lines(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by url rule or host reputation."""
     return url_reputation.judge_pages(read_table(spark, root, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, root, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    model = language.fit_language_model(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    model = toxicity.fit_toxicity_model(docs, labels)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
