@@ -7,10 +7,12 @@ are returned as digests; the operators themselves return the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import exact_dedup, language, line_dedup, toxicity, url_reputation
+from cartwheel.llm import bpe, exact_dedup, language, line_dedup, packing, toxicity, url_reputation
 from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
@@ -24,6 +26,11 @@ URL_RULES = [
 ]
 
 
+def tokenizer_path() -> str:
+    """The vocabulary with word ends, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which copy of every document stays, comparing whole texts without A-Z case."""
     return exact_dedup.copy_groups(read_table(spark, root, "documents"))
@@ -54,3 +61,17 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document to token ids and decode them again."""
+    encoded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_path())
+    return bpe.decode(encoded, tokenizer_path()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_path())
