@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, exact_dedup, language, line_dedup, packing, toxicity, url_reputation
+from cartwheel.llm import bpe, exact_dedup, language, line_dedup, packing, sharding, top_products, toxicity, url_reputation
 from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
@@ -75,3 +75,23 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_path())
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Forty shards of nearly equal bytes, with equal texts in the same shard."""
+    placed = sharding.assign_shards(read_table(spark, root, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others.
+
+    Components count in whole 64ths. A vector with a missing or non-finite
+    component takes no part.
+    """
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    vectors = (read_table(spark, root, "embeddings").select("vec_id", value.alias("value"))
+               .where(~F.exists("value", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+               .select("vec_id", F.transform("value", lambda x: F.floor(x * 64)).alias("vector")))
+    return top_products.top_products(vectors, F.col("vec_id") % 20 == 0)
