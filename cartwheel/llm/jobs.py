@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, exact_dedup, language, line_dedup, packing, sharding, top_products, toxicity, url_reputation
+from cartwheel.llm import bpe, exact_dedup, language, line_dedup, near_copies, packing, sharding, top_products, toxicity, url_reputation
 from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
                .where(~F.exists("value", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
                .select("vec_id", F.transform("value", lambda x: F.floor(x * 64)).alias("vector")))
     return top_products.top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return near_copies.near_copies(read_table(spark, root, "documents"), words=4, percent=85)
