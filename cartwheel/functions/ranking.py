@@ -9,24 +9,18 @@ whole cluster instead:
    and sorts each range.
 2. In the same stage every row records its partition and its position in it.
 3. The tagged rows are checkpointed, so later reads see identical partitions.
-4. Row counts per partition (one small row per partition) turn into offsets.
+4. Row counts per partition turn into a small table of offsets, joined back.
 
-Position = partition offset + position within the partition. Ranks, tiles and
-per-group sequence numbers follow from positions with aggregations and joins
-whose keys are unique or pre-aggregated.
-
-The input is checkpointed and measured first. When the rows one window task
-would hold (all rows for a global order, the largest group for a per-group
-order) are at most ``cartwheel.ranking.singleTaskMaxRows`` (session setting,
-default one million), the plain window functions run instead: every task is
-then bounded by that count and runs faster than the distributed steps.
+Position = partition offset + position within the partition. Ranks and tiles
+follow from positions with aggregations and joins whose keys are unique or
+pre-aggregated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.lineage import checkpoint
@@ -34,27 +28,6 @@ from cartwheel.functions.lineage import checkpoint
 _PART = "_cw_part"
 _ROWID = "_cw_rowid"
 
-SINGLE_TASK_ROWS = "cartwheel.ranking.singleTaskMaxRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def single_task_limit(df: DataFrame) -> int:
-    """Largest input, in rows, that is ranked with a plain window in one task."""
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS, str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and return it with its row count."""
-    df = checkpoint(df)
-    return df, df.count()
-
-
-def largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows in the largest group (combined map-side, so a hot group is cheap
-    to count)."""
-    top = df.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> tuple[DataFrame, int]:
     """Add the 1-based position of each row in the total order ``order``.
@@ -66,19 +39,14 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
               .select("*", F.spark_partition_id().alias(_PART),
                       F.monotonically_increasing_id().alias(_ROWID)))
     tagged = checkpoint(tagged)
-    counts = {r[_PART]: r["count"] for r in tagged.groupBy(_PART).count().collect()}
-    total = sum(counts.values())
-    if not counts:
-        pos = F.lit(None).cast("long")
-    else:
-        offsets, run = [], 0
-        for p in range(max(counts) + 1):
-            offsets.append(run)
-            run += counts.get(p, 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
-        local = F.col(_ROWID) - F.shiftleft(F.col(_PART).cast("long"), 33)
-        pos = offset + local + 1
-    return tagged.withColumn(name, pos).drop(_PART, _ROWID), total
+    offsets, total = [], 0
+    for part, rows in sorted(tagged.groupBy(_PART).count().collect()):
+        offsets.append((part, total))
+        total += rows
+    table = df.sparkSession.createDataFrame(offsets, f"{_PART} int, _cw_offset long")
+    local = F.col(_ROWID) - F.shiftleft(F.col(_PART).cast("long"), 33)
+    positioned = tagged.join(F.broadcast(table), _PART).withColumn(name, F.col("_cw_offset") + local + 1)
+    return positioned.select(*df.columns, name), total
 
 
 def ntile_from_position(position: Column, n: int, tiles: int) -> Column:
@@ -96,53 +64,10 @@ def ntile_from_position(position: Column, n: int, tiles: int) -> Column:
 
 def with_ntile(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 4) -> DataFrame:
     """Add ``name`` = NTILE(tiles) over the total order ``order``."""
-    df, n = materialize(df)
-    if n <= single_task_limit(df):
-        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
-    return with_ntile_distributed(df, order, name, tiles)
-
-
-def with_ntile_distributed(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 4) -> DataFrame:
-    """NTILE(tiles) from cluster-wide positions, for inputs of any size."""
     positioned, n = with_positions(df, order, "_cw_pos")
     return positioned.withColumn(name, ntile_from_position(F.col("_cw_pos"), n, tiles)).drop("_cw_pos")
 
 
-def with_group_sequence(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                        name: str = "sequence", previous: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1, 2, ... within each group in ``order``; optionally add the
-    previous row's values (``prev_<col>``) within the group.
-
-    ``order`` must make the order within a group total. Works for groups of any
-    size: a hot group is spread over several range partitions.
-    """
-    df = checkpoint(df)
-    if largest_group(df, group) <= single_task_limit(df):
-        w = Window.partitionBy(*group).orderBy(*order)
-        out = df.withColumn(name, F.row_number().over(w).cast("int"))
-        for c in previous:
-            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-        return out
-    full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    positioned, _ = with_positions(df, full_order, "_cw_pos")
-    firsts = positioned.groupBy(*group).agg(F.min("_cw_pos").alias("_cw_first"))
-    keys = [positioned[g].eqNullSafe(firsts[g]) for g in group]
-    out = positioned.join(firsts, keys, "inner").select(positioned["*"], firsts["_cw_first"])
-    out = out.withColumn(name, (F.col("_cw_pos") - F.col("_cw_first") + 1).cast("int"))
-    if previous:
-        prev = positioned.select((F.col("_cw_pos") + 1).alias("_cw_next"),
-                                 *[F.col(g).alias(f"_cw_pg_{g}") for g in group],
-                                 *[F.col(c).alias(f"_cw_pv_{c}") for c in previous])
-        out = out.join(prev, out["_cw_pos"] == prev["_cw_next"], "left")
-        same = F.lit(True)
-        for g in group:
-            same = same & F.col(g).eqNullSafe(F.col(f"_cw_pg_{g}"))
-        for c in previous:
-            out = out.withColumn(f"prev_{c}", F.when(same & (F.col(name) > 1), F.col(f"_cw_pv_{c}")))
-        out = out.drop("_cw_next", *[f"_cw_pg_{g}" for g in group], *[f"_cw_pv_{c}" for c in previous])
-    return out.drop("_cw_pos", "_cw_first")
-
-
 def with_group_rank(df: DataFrame, group: Sequence[str], value: str, tiebreak: str,
                     rank_name: str = "rank", smaller_name: str | None = None,
                     size_name: str | None = None) -> DataFrame:
@@ -152,16 +77,6 @@ def with_group_rank(df: DataFrame, group: Sequence[str], value: str, tiebreak: s
     ``smaller_name`` adds the number of rows in the group with a strictly
     smaller value; ``size_name`` adds the group size.
     """
-    df = checkpoint(df)
-    if largest_group(df, group) <= single_task_limit(df):
-        larger_first = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_first())
-        smaller_first = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())
-        out = df.withColumn(rank_name, F.rank().over(larger_first).cast("int"))
-        if smaller_name:
-            out = out.withColumn(smaller_name, (F.rank().over(smaller_first) - 1).cast("long"))
-        if size_name:
-            out = out.withColumn(size_name, F.count(F.lit(1)).over(Window.partitionBy(*group)).cast("long"))
-        return out
     order = ([F.col(g).asc_nulls_first() for g in group]
              + [F.col(value).desc_nulls_first(), F.col(tiebreak).asc()])
     positioned, _ = with_positions(df, order, "_cw_pos")

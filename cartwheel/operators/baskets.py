@@ -33,13 +33,16 @@ def item_support(basket_rows: DataFrame, item: str = "product_id") -> DataFrame:
     return basket_rows.groupBy(item).agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def frequent_baskets(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1) -> DataFrame:
-    """Basket rows of items found in at least ``min_count`` baskets,
-    checkpointed: they feed both sides of the pair self-join and the item
+def frequent_baskets(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1,
+                     catalogue: DataFrame | None = None) -> DataFrame:
+    """Basket rows of items found in at least ``min_count`` baskets, and in
+    ``catalogue`` if given, checkpointed: they feed both sides of the pair self-join and the item
     supports, so the scan, deduplication and pruning run once. Pruning is
     lossless for pairs and keeps the support of every remaining item."""
-    if min_count > 1:
+    if min_count > 1 or catalogue is not None:
         frequent = item_support(basket_rows, item).filter(F.col("baskets") >= min_count).select(item)
+        if catalogue is not None:  # joined to one row per item, so a popular one is no hot key
+            frequent = frequent.join(catalogue.select(item), item, "left_semi")
         basket_rows = basket_rows.join(frequent, item, "left_semi")
     return checkpoint(basket_rows)
 
@@ -69,8 +72,7 @@ def product_affinity(items: DataFrame, orders: DataFrame, products: DataFrame,
                      min_count: int = 3, limit: int = 50) -> DataFrame:
     """Frequent pairs of catalogued products with names, support (share of all
     orders) and confidence from the lower-id product to the other, to 4 places."""
-    catalogued = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
-    rows = frequent_baskets(baskets(items).join(catalogued, "product_id", "left_semi"), "product_id", min_count)
+    rows = frequent_baskets(baskets(items), "product_id", min_count, products)
     support = item_support(rows)
     pairs = pair_counts(rows, "product_id", min_count)
     top = pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit)
@@ -100,8 +102,7 @@ def basket_lift(items: DataFrame, orders: DataFrame, products: DataFrame,
     Lift above 1 means the pair is bought together more often than two
     independent products would be; it is the usual cross-sell ranking signal.
     """
-    catalogued = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
-    rows = frequent_baskets(baskets(items).join(catalogued, "product_id", "left_semi"), "product_id", min_count)
+    rows = frequent_baskets(baskets(items), "product_id", min_count, products)
     support = item_support(rows)
     pairs = pair_counts(rows, "product_id", min_count)
     top = pairs.orderBy(F.col("count").desc(), "item_a", "item_b").limit(limit)

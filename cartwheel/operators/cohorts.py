@@ -58,23 +58,24 @@ def retention_matrix(retention: DataFrame, max_index: int = 12) -> DataFrame:
 def repeat_purchase_rate(orders: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
     """Per first-purchase cohort month: cohort size and the percent of its
     customers whose second completed order came within each window of days
-    after the first (same-day second orders count as 0 days).
+    after the first (same-day second orders count as 0 days). A window that
+    has not passed for the whole cohort by the latest order date is NULL.
 
-    The first two orders per customer come from the minimum order date and the
-    earliest other order (order date, then id), found with aggregations
-    only: a customer's second order is the smallest (date, id) after the first.
+    Orders are counted per customer and day first, so an account with a large
+    share of all orders is combined map-side.
     """
-    done = completed_orders(orders).select("customer_id", "order_id", "order_date")
-    first = done.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("_first"))
-    rest = done.join(first, "customer_id", "inner") \
-        .filter(F.struct("order_date", "order_id") > F.col("_first"))
-    second = rest.groupBy("customer_id").agg(F.min("order_date").alias("_second_date"))
-    per_customer = first.join(second, "customer_id", "left").select(
-        month_start(F.col("_first.order_date")).alias("cohort_month"),
-        F.datediff(F.col("_second_date"), F.col("_first.order_date")).alias("_gap"))
+    done = completed_orders(orders)
+    by_day = done.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders"))
+    days = Window.partitionBy("customer_id").orderBy("order_date")
+    per_customer = (by_day.withColumns({"_day": F.row_number().over(days), "_next": F.lead("order_date").over(days)})
+                    .filter(F.col("_day") == 1)
+                    .select(month_start(F.col("order_date")).alias("cohort_month"),
+                            F.when(F.col("_orders") > 1, 0).otherwise(F.datediff("_next", "order_date")).alias("_gap")))
+    latest = done.agg(F.max("order_date")).scalar()
     aggs = [F.count(F.lit(1)).alias("cohort_size")]
     aggs += [F.count_if(F.col("_gap") <= w).alias(f"_within_{w}") for w in windows]
     per_cohort = per_customer.groupBy("cohort_month").agg(*aggs)
     return per_cohort.select("cohort_month", "cohort_size",
-                             *[percent(F.col(f"_within_{w}"), F.col("cohort_size"), 1).alias(f"pct_repeat_{w}d")
+                             *[F.when(F.date_add(F.last_day("cohort_month"), w) <= latest,
+                                      percent(F.col(f"_within_{w}"), F.col("cohort_size"), 1)).alias(f"pct_repeat_{w}d")
                                for w in windows])

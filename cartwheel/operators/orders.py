@@ -7,12 +7,11 @@ marts sum lines rounded to cents and keep completed orders without lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import days_between
 from cartwheel.functions.money import NET_SUM, net_amount
-from cartwheel.functions.ranking import with_group_sequence
 
 
 def is_completed(status: str = "order_status") -> Column:
@@ -85,15 +84,22 @@ def order_sequence(orders: DataFrame) -> DataFrame:
     """Number each customer's completed orders by date, then id, with the gap
     in days to the previous one.
 
-    Numbering is cluster-wide (see ``functions.ranking``), so an account that
-    holds a large share of all orders is spread over many tasks.
+    Orders are numbered within each customer and day, and a table with one row
+    per customer and day gives the orders before it. An account that holds a
+    large share of all orders is thus spread over its days.
     """
     done = completed_orders(orders).select("customer_id", "order_id", "order_date")
-    seq = with_group_sequence(done, ["customer_id"],
-                              [F.col("order_date").asc(), F.col("order_id").asc()],
-                              name="order_sequence", previous=["order_date"])
+    days = Window.partitionBy("customer_id").orderBy("order_date")
+    by_day = done.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders")).select(
+        "customer_id", "order_date", F.lag("order_date").over(days).alias("_day_before"),
+        (F.sum("_orders").over(days) - F.col("_orders")).alias("_earlier"))
+    of_day = F.row_number().over(Window.partitionBy("customer_id", "order_date").orderBy("order_id"))
+    seq = (done.withColumn("_of_day", of_day).join(by_day, ["customer_id", "order_date"])
+           .withColumn("prev_order_date", F.when(F.col("_of_day") == 1, F.col("_day_before"))
+                       .otherwise(F.col("order_date"))))
     return seq.select(
-        "customer_id", "order_id", "order_date", "order_sequence",
+        "customer_id", "order_id", "order_date",
+        (F.col("_earlier") + F.col("_of_day")).cast("int").alias("order_sequence"),
         F.col("prev_order_date").alias("previous_order_date"),
         days_between(F.col("order_date"), F.col("prev_order_date")).alias("days_since_previous_order"),
     )

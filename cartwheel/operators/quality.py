@@ -287,9 +287,9 @@ def _column_checks(df: DataFrame, model: str, column: str, checks: set[str],
     stats = per_value.agg(
         F.coalesce(F.sum(F.when(value.isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("not_null"),
         F.count_if(value.isNotNull() & (F.col("_n") > 1)).cast("long").alias("unique"),
-        F.coalesce(F.sum(orphan), F.lit(0)).cast("long").alias("relationships"),
+        F.coalesce(F.sum(orphan), F.lit(0)).cast("long").alias("relationship"),
     )
-    wanted = [c for c in ("unique", "not_null", "relationships") if c in checks]
+    wanted = [c for c in ("unique", "not_null", "relationship") if c in checks]
     stack = ", ".join(f"'{c}', `{c}`" for c in wanted)
     return stats.select(F.expr(f"stack({len(wanted)}, {stack}) as (check_name, failures)")).select(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), "check_name", "failures")
@@ -332,11 +332,11 @@ def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
             for col in cols:
                 checks.setdefault((model, col), set()).add(kind)
     for key in relationships:
-        checks.setdefault(key, set()).add("relationships")
+        checks.setdefault(key, set()).add("relationship")
     parts = []
     for (model, col), kinds in checks.items():
         parent = None
-        if "relationships" in kinds:
+        if "relationship" in kinds:
             pmodel, pkey = relationships[(model, col)]
             parent = (models[pmodel], pkey)
         parts.append(_column_checks(models[model], model, col, kinds, parent))

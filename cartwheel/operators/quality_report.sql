@@ -48,13 +48,13 @@ checks AS (
   UNION ALL SELECT 'fct_orders', 'customer_id', 'not_null', (SELECT COUNT(*) FROM fct WHERE customer_id IS NULL)
   UNION ALL SELECT 'customer_rfm', 'customer_id', 'not_null', (SELECT COUNT(*) FROM rfm WHERE customer_id IS NULL)
   UNION ALL SELECT 'customer_clv', 'customer_id', 'not_null', (SELECT COUNT(*) FROM agg WHERE customer_id IS NULL)
-  UNION ALL SELECT 'stg_orders', 'customer_id', 'relationships', (SELECT COUNT(*) FROM shop_orders o WHERE customer_id IS NOT NULL
+  UNION ALL SELECT 'stg_orders', 'customer_id', 'relationship', (SELECT COUNT(*) FROM shop_orders o WHERE customer_id IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id))
-  UNION ALL SELECT 'stg_order_items', 'order_id', 'relationships', (SELECT COUNT(*) FROM order_items i WHERE order_id IS NOT NULL
+  UNION ALL SELECT 'stg_order_items', 'order_id', 'relationship', (SELECT COUNT(*) FROM order_items i WHERE order_id IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id))
-  UNION ALL SELECT 'stg_order_items', 'product_id', 'relationships', (SELECT COUNT(*) FROM order_items i WHERE product_id IS NOT NULL
+  UNION ALL SELECT 'stg_order_items', 'product_id', 'relationship', (SELECT COUNT(*) FROM order_items i WHERE product_id IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id))
-  UNION ALL SELECT 'fct_orders', 'customer_id', 'relationships', (SELECT COUNT(*) FROM fct o WHERE customer_id IS NOT NULL
+  UNION ALL SELECT 'fct_orders', 'customer_id', 'relationship', (SELECT COUNT(*) FROM fct o WHERE customer_id IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id))
   UNION ALL SELECT 'stg_orders', 'order_status', 'accepted_values', (SELECT COUNT(DISTINCT order_status) FROM shop_orders
       WHERE order_status IS NOT NULL AND order_status NOT IN ('completed', 'cancelled', 'returned'))

@@ -9,7 +9,8 @@ Every job takes ``(spark, root)`` where ``root`` is a folder holding
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import DEFAULT_AS_OF
@@ -339,7 +340,7 @@ def source_check(spark: SparkSession, root: str) -> DataFrame:
     for name in quality.REQUIRED_SOURCE_COLUMNS:
         try:
             sources[name] = spark.read.parquet(table_path(root, name))
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):  # missing, unreadable or damaged
             sources[name] = None
     return quality.source_check(spark, sources)
 

@@ -13,6 +13,7 @@ result before writing anything, so a bad extract changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import DEFAULT_AS_OF
+from cartwheel.functions.lineage import checkpoint
 from cartwheel.operators import marts, quality, staging
 from cartwheel.operators.calendar import calendar_dim_for
 from cartwheel.plans.loading import read_stored
@@ -42,9 +44,11 @@ REFRESH_REPORT = T.StructType([
 class ConstraintViolation(RuntimeError):
     """The extracts would break a Bronze constraint; nothing was written."""
 
-    def __init__(self, violations: list):
-        super().__init__(f"{len(violations)} Bronze constraint violations, for example {violations[:3]}")
-        self.violations = violations
+    def __init__(self, count: int, examples: list, path: str):
+        super().__init__(f"{count} Bronze constraint violations, all in {path}, for example {examples[:3]}")
+        self.count = count
+        self.violations = examples
+        self.path = path
 
 
 class QualityCheckFailed(RuntimeError):
@@ -63,31 +67,37 @@ def _path(root: str, layer: str, name: str) -> str:
 
 
 def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, DataFrame], root: str,
-                      as_of=DEFAULT_AS_OF, raise_on_failed_checks: bool = True) -> DataFrame:
+                      as_of=DEFAULT_AS_OF, raise_on_failed_checks: bool = True, full_refresh: bool = False) -> DataFrame:
     """Run the daily refresh and return one row per Bronze and Gold table.
 
     ``extracts`` maps customers, products, shop_orders and order_items to the
     day's extracts (typed as Bronze). Customers, products and order_items
     replace their tables; orders append where order_date is after the largest
-    stored order_date (all rows when none are stored).
+    stored order_date (all rows when none are stored). With ``full_refresh``
+    the extract holds all orders and replaces the stored ones, which lets in
+    late orders and changed statuses.
     """
     ex = {name: extracts[name].select(*[f.name for f in schemas.BRONZE[name]]) for name in BRONZE_TABLES}
     stored_orders = read_stored(spark, _path(root, "bronze", "shop_orders"), schemas.ORDERS)
+    if full_refresh:
+        stored_orders = None
     mark = stored_orders.agg(F.max("order_date")).first()[0] if stored_orders is not None else None
     new_orders = ex["shop_orders"] if mark is None else ex["shop_orders"].filter(F.col("order_date") > F.lit(mark))
     all_orders = new_orders if stored_orders is None else stored_orders.unionByName(new_orders)
 
-    violations = quality.constraint_enforcement(ex["customers"], ex["products"], all_orders,
-                                                ex["order_items"]).limit(20).collect()
-    if violations:
-        raise ConstraintViolation([r.asDict() for r in violations])
+    violations = checkpoint(quality.constraint_enforcement(ex["customers"], ex["products"], all_orders,
+                                                           ex["order_items"]))
+    if count := violations.count():
+        path = _path(root, "violations", uuid.uuid4().hex)
+        violations.write.parquet(path)
+        raise ConstraintViolation(count, [r.asDict() for r in violations.limit(20).collect()], path)
 
     written = {}
     for name in ("customers", "products", "order_items"):
         ex[name].write.mode("overwrite").parquet(_path(root, "bronze", name))
         written[name] = spark.read.parquet(_path(root, "bronze", name)).count()
     before = stored_orders.count() if stored_orders is not None else 0
-    new_orders.write.mode("append").parquet(_path(root, "bronze", "shop_orders"))
+    new_orders.write.mode("overwrite" if full_refresh else "append").parquet(_path(root, "bronze", "shop_orders"))
     bronze = {n: spark.read.schema(schemas.BRONZE[n]).parquet(_path(root, "bronze", n)) for n in BRONZE_TABLES}
     written["shop_orders"] = bronze["shop_orders"].count() - before
 
@@ -104,8 +114,7 @@ def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, DataFrame], ro
     marts.fct_orders(bronze["shop_orders"], bronze["order_items"]).write.mode("overwrite").parquet(fct_path)
     fct = spark.read.parquet(fct_path)
     builders = {
-        "dim_customers": lambda: marts.dim_customers(bronze["customers"], bronze["shop_orders"],
-                                                     bronze["order_items"], as_of),
+        "dim_customers": lambda: marts.dim_customers_from_fct(bronze["customers"], fct, as_of),
         "dim_products": lambda: marts.dim_products(bronze["products"], bronze["shop_orders"],
                                                    bronze["order_items"]),
         "customer_rfm": lambda: marts.customer_rfm(fct, as_of),
@@ -151,7 +160,7 @@ def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "ta
 
 
 def refresh_from_csv(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF,
-                     raise_on_failed_checks: bool = True) -> DataFrame:
+                     raise_on_failed_checks: bool = True, full_refresh: bool = False) -> DataFrame:
     """Daily refresh from a folder of source CSV files (customers.csv,
     products.csv, orders.csv or shop_orders.csv, order_items.csv): conform
     each to its Bronze schema, write the calendar dimension over the order

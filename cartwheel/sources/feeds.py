@@ -85,15 +85,12 @@ def order_feed_conform(order_feed: DataFrame) -> DataFrame:
     return typed_orders(order_feed).filter(F.col(PARSES)).select(*names)
 
 
-def assign_item_ids(lines: DataFrame, stored_items: DataFrame) -> DataFrame:
+def assign_item_ids(lines: DataFrame, *taken: DataFrame) -> DataFrame:
     """Give every line with a NULL order_item_id a new id above every id in
-    ``stored_items`` and in ``lines``; each such row, repeats included, gets
+    ``lines`` and in the ``taken`` tables; each such row, repeats included, gets
     its own id. Numbering is cluster-wide (see ``functions.ranking``)."""
     names = [n for n, _ in ITEM_FIELDS]
-    top = F.greatest(
-        F.coalesce(stored_items.agg(F.max("order_item_id")).scalar(), F.lit(0)),
-        F.coalesce(lines.agg(F.max("order_item_id")).scalar(), F.lit(0)),
-    )
+    top = F.greatest(F.lit(0), *[rows.agg(F.max("order_item_id")).scalar() for rows in (lines, *taken)])
     missing = lines.filter(F.col("order_item_id").isNull())
     numbered, _ = with_positions(missing, [F.col(n).asc_nulls_first() for n in names[1:]], "_new")
     numbered = numbered.withColumn("order_item_id", (top + F.col("_new")).cast("bigint")).drop("_new")
@@ -102,7 +99,8 @@ def assign_item_ids(lines: DataFrame, stored_items: DataFrame) -> DataFrame:
 
 def item_feed_conform(item_feed: DataFrame, stored_items: DataFrame) -> DataFrame:
     """Rows of the line extract whose fields all parse, typed as order lines,
-    with a new unique id for every line without one; repeated rows are kept."""
+    with a new unique id for every line without one; repeated rows are kept.
+    Ids of rows that are left out are not given to others."""
     names = [n for n, _ in ITEM_FIELDS]
-    lines = typed_items(item_feed).filter(F.col(PARSES)).select(*names)
-    return assign_item_ids(lines, stored_items)
+    typed = typed_items(item_feed)
+    return assign_item_ids(typed.filter(F.col(PARSES)).select(*names), stored_items, typed)

@@ -87,3 +87,11 @@ def test_feed_conform_on_odd_data(spark, odd):
     lines = feeds.item_feed_conform(t.item_feed, t.items)
     ids = lines.filter(F.col("order_item_id").isNotNull())
     assert lines.count() == ids.count()
+
+
+def test_new_line_ids_avoid_those_of_rejected_rows(spark):
+    # Made-up extract: the row with id 51 doesn't parse, but its id is taken.
+    raw = spark.createDataFrame([("51", "1", "1", "two", "1.00", "0"), (None, "1", "2", "1", "1.00", "0")],
+                                schemas.ITEM_FEED)
+    stored = spark.createDataFrame([(50, 1, 1, 1, None, None)], schemas.ORDER_ITEMS)
+    assert [r["order_item_id"] for r in feeds.item_feed_conform(raw, stored).collect()] == [52]

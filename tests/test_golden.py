@@ -6,7 +6,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from cartwheel.operators import (baskets, churn, clv, marts, orders, reports, revenue, rfm, staging)
+from cartwheel.operators import baskets, churn, clv, cohorts, gaps, marts, orders, reports, revenue, rfm, staging
+from cartwheel.sources import schemas
 from tests.fixtures import AS_OF, d, shop
 
 
@@ -135,3 +136,61 @@ def test_limits_are_validated(tables):
         reports.top_rfm_customers(o, i, AS_OF, limit=0)
     with pytest.raises(ValueError):
         reports.product_performance(o, i, p, limit=201)
+
+
+def test_quartile_scores_and_segments(spark):
+    recency = (5, 10, 20, 30, 40, 50, 60, 70)
+    frequency = (9, 1, 1, 4, 5, 6, 2, 2)
+    monetary = (100, None, 10, 20, 30, 40, 50, 60)
+    rows = list(zip(range(1, 9), recency, frequency, monetary, strict=True))
+    values = spark.createDataFrame(rows, "customer_id long, recency_days int, frequency long, monetary int")
+    scored = rfm.score_rfm(values).orderBy("customer_id").collect()
+    assert [(r["r_score"], r["f_score"], r["m_score"]) for r in scored] == [
+        (4, 4, 4), (4, 1, 4), (3, 1, 1), (3, 3, 1), (2, 3, 2), (2, 4, 2), (1, 2, 3), (1, 2, 3)]
+    assert [r["rfm_segment"] for r in scored] == [
+        "Champions", "Needs Attention", "Needs Attention", "Loyal Customers", "At Risk", "At Risk",
+        "Needs Attention", "Needs Attention"]
+    summary = by_key(rfm.rfm_segment_summary(rfm.score_rfm(values)), "rfm_segment")
+    assert summary["At Risk"]["customers"] == 2 and summary["At Risk"]["avg_monetary"] == 35
+
+
+def test_mart_scores_count_orders_without_lines(tables):
+    _, _, o, i = tables
+    got = by_key(marts.customer_rfm(marts.fct_orders(o, i), AS_OF), "customer_id")
+    assert {k: (r["r_score"], r["f_score"], r["m_score"], r["rfm_segment"]) for k, r in got.items()} == {
+        1: (1, 3, 3, "At Risk"), 2: (2, 1, 2, "Lost"), 3: (3, 2, 1, "Loyal Customers")}
+
+
+def test_top_scored_customers_by_spend(tables):
+    _, _, o, i = tables
+    assert [r["customer_id"] for r in reports.top_rfm_customers(o, i, AS_OF, limit=1).collect()] == [1]
+
+
+def test_ties_share_a_place_among_top_products(spark, tables):
+    _, _, o, _ = tables
+    products = spark.createDataFrame([(n, f"p{n}", "A") for n in range(1, 5)],
+                                     "product_id long, product_name string, category string")
+    items = spark.createDataFrame([(n, 1, n, 1, D(price), D("0")) for n, price in ((1, 10), (2, 10), (3, 5), (4, 1))],
+                                  schemas.ORDER_ITEMS)
+    top = revenue.top_products_per_category(o, items, products, n=2).collect()
+    assert sorted((r["product_id"], r["category_rank"]) for r in top) == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_pair_lift(tables):
+    _, p, o, i = tables
+    top = baskets.basket_lift(i, o, p, min_count=1).first()
+    assert (top["product_a"], top["product_b"], top["pair_count"]) == (1, 2, 3)
+    assert (top["support"], top["confidence_a_to_b"], top["confidence_b_to_a"], top["lift"]) == (0.4286, 1.0, 0.75, 1.75)
+
+
+def test_repeat_rate_waits_for_its_window(tables):
+    _, _, o, _ = tables
+    got = by_key(cohorts.repeat_purchase_rate(o), "cohort_month")
+    assert tuple(got[d("2024-01-01")])[1:] == (1, 100.0, 100.0, 100.0)
+    assert tuple(got[d("2024-04-01")])[1:] == (1, None, None, None)
+
+
+def test_days_between_orders(tables):
+    c, _, o, _ = tables
+    got = by_key(gaps.customer_order_gaps(o, c), "customer_segment")
+    assert got["VIP"]["gaps"] == 2

@@ -139,3 +139,20 @@ def test_refresh_failure_lists_pending_status(spark, tmp_path):
 
 def test_customers_fixture_is_consistent():
     assert len(CUSTOMERS) == 5 and len(PRODUCTS) == 4
+
+
+def test_late_and_changed_orders_need_a_full_refresh(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    warehouse.refresh_warehouse(spark, _extracts(spark), root, "2024-06-30")
+    day2 = _extracts(spark)
+    late = spark.createDataFrame([(8, 3, ORDERS[0][2], "completed", "upi", ORDERS[0][5])], schemas.ORDERS)
+    line = spark.createDataFrame([(11, 8, 1, 1, ITEMS[0][4], ITEMS[0][5])], schemas.ORDER_ITEMS)
+    changed = day2["shop_orders"].replace("completed", "returned", "order_status").filter("order_id = 4")
+    day2["shop_orders"] = day2["shop_orders"].filter("order_id <> 4").unionByName(changed).unionByName(late)
+    day2["order_items"] = day2["order_items"].unionByName(line)
+    with pytest.raises(warehouse.ConstraintViolation) as failure:
+        warehouse.refresh_warehouse(spark, day2, root, "2024-06-30")
+    assert failure.value.count == spark.read.parquet(failure.value.path).count() > 0
+    warehouse.refresh_warehouse(spark, day2, root, "2024-06-30", full_refresh=True)
+    stored = {r["order_id"]: r["order_status"] for r in spark.read.parquet(f"{root}/bronze/shop_orders").collect()}
+    assert len(stored) == 8 and stored[4] == "returned"

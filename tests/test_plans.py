@@ -28,15 +28,7 @@ def test_plan_shape(spark, sf0001, name):
 
 @pytest.mark.parametrize("name", ["rfm_scores", "customer_rfm", "order_sequence", "country_spend_rank"])
 def test_no_single_partition_window_over_customers(spark, sf0001, name):
-    from cartwheel.functions.ranking import SINGLE_TASK_ROWS
-
-    # Above the single-task limit (forced here) no window sees all rows.
-    spark.conf.set(SINGLE_TASK_ROWS, "0")
-    try:
-        plan = plan_text(getattr(jobs, name)(spark, sf0001))
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS)
-    assert "SinglePartition" not in plan
+    assert "SinglePartition" not in plan_text(getattr(jobs, name)(spark, sf0001))
 
 
 def formatted(spark, df) -> str:

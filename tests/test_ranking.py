@@ -8,16 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.ranking import SINGLE_TASK_ROWS, with_group_rank, with_group_sequence, with_ntile
-
-
-@pytest.fixture(params=["distributed", "single_task"])
-def path(spark, request):
-    """Run a test once with the cluster-wide path forced and once with the
-    single-task window path."""
-    spark.conf.set(SINGLE_TASK_ROWS, "0" if request.param == "distributed" else "100000000")
-    yield request.param
-    spark.conf.unset(SINGLE_TASK_ROWS)
+from cartwheel.functions.ranking import with_group_rank, with_ntile
 
 
 def _rows(n: int, seed: int, groups: int, values: int):
@@ -32,7 +23,7 @@ def _rows(n: int, seed: int, groups: int, values: int):
 
 
 @pytest.mark.parametrize("n,parts", [(0, 3), (1, 1), (3, 2), (4, 5), (7, 3), (1001, 7), (2500, 16)])
-def test_ntile_matches_window(spark, path, n, parts):
+def test_ntile_matches_window(spark, n, parts):
     df = spark.createDataFrame(_rows(n, n, 5, 13), "id long, g long, v long").repartition(parts)
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
     ours = {r["id"]: r["t"] for r in with_ntile(df, order, "t").collect()}
@@ -40,18 +31,21 @@ def test_ntile_matches_window(spark, path, n, parts):
     assert ours == plain
 
 
-def test_group_sequence_matches_row_number_and_lag(spark, path):
-    df = spark.createDataFrame(_rows(3000, 1, 6, 40), "id long, g long, v long").repartition(9)
-    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    ours = with_group_sequence(df, ["g"], order, name="seq", previous=["v", "id"]).collect()
-    w = Window.partitionBy("g").orderBy(*order)
-    plain = df.select("id", F.row_number().over(w).alias("seq"), F.lag("v").over(w).alias("pv"),
-                      F.lag("id").over(w).alias("pid")).collect()
-    assert {r["id"]: (r["seq"], r["prev_v"], r["prev_id"]) for r in ours} == \
-           {r["id"]: (r["seq"], r["pv"], r["pid"]) for r in plain}
+def test_order_sequence_matches_row_number_and_lag(spark):
+    from cartwheel.operators.orders import order_sequence
 
+    rng = random.Random(1)
+    rows = [(i, 0 if rng.random() < 0.35 else rng.randrange(1, 6), rng.randrange(1, 29)) for i in range(2000)]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, day int").select(
+        "order_id", "customer_id", F.make_date(F.lit(2025), F.lit(1), "day").alias("order_date"),
+        F.lit("completed").alias("order_status"))
+    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    plain = orders.select("order_id", F.row_number().over(w), F.lag("order_date").over(w)).collect()
+    ours = order_sequence(orders).select("order_id", "order_sequence", "previous_order_date").collect()
+    assert sorted(map(tuple, ours)) == sorted(map(tuple, plain))
 
-def test_group_rank_matches_rank_and_percent_rank(spark, path):
+
+def test_group_rank_matches_rank_and_percent_rank(spark):
     df = spark.createDataFrame(_rows(2000, 2, 4, 25), "id long, g long, v long").repartition(6)
     ours = with_group_rank(df, ["g"], "v", "id", rank_name="rk", smaller_name="smaller", size_name="n").collect()
     desc = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())
@@ -62,30 +56,15 @@ def test_group_rank_matches_rank_and_percent_rank(spark, path):
            {r["id"]: (r["rk"], r["smaller"], r["n"]) for r in plain}
 
 
-@pytest.mark.parametrize("name", ["rfm_scores", "customer_rfm", "order_sequence", "country_spend_rank"])
-def test_both_paths_agree(spark, sf001, name):
-    from cartwheel.plans import jobs
-
-    single = sorted(getattr(jobs, name)(spark, sf001).collect())
-    spark.conf.set(SINGLE_TASK_ROWS, "0")
-    try:
-        spread = sorted(getattr(jobs, name)(spark, sf001).collect())
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS)
-    assert single == spread
-
-
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     from cartwheel.plans import jobs
 
-    spark.conf.set(SINGLE_TASK_ROWS, "0")
     first = sorted(jobs.rfm_scores(spark, sf0001).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         second = sorted(jobs.rfm_scores(spark, sf0001).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-        spark.conf.unset(SINGLE_TASK_ROWS)
     assert first == second
 
 
@@ -107,22 +86,3 @@ def test_a_hot_group_is_spread_over_many_tasks(spark):
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < n
     assert sorted(r["pos"] for r in positioned.select("pos").collect()) == list(range(1, n + 1))
-
-
-def test_largest_group_decides_the_path(spark):
-    # One group of 150 rows and many small ones: with a limit of 100 only the
-    # large group is too big for one task, so the cluster-wide path is taken.
-    rows = [(i, 0 if i < 150 else i, i % 5) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, g long, v long")
-    order = [F.col("v").asc(), F.col("id").asc()]
-    spark.conf.set(SINGLE_TASK_ROWS, "100")
-    try:
-        spread = with_group_sequence(df, ["g"], order, name="seq")
-        spread_plan = spread._jdf.queryExecution().executedPlan().toString()
-        spread_rows = {r["id"]: r["seq"] for r in spread.collect()}
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS)
-    windowed = with_group_sequence(df, ["g"], order, name="seq")
-    assert "Window" not in spread_plan
-    assert "Window" in windowed._jdf.queryExecution().executedPlan().toString()
-    assert spread_rows == {r["id"]: r["seq"] for r in windowed.collect()}

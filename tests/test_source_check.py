@@ -28,3 +28,12 @@ def test_reports_each_kind_of_problem(spark, tmp_path):
 
 def test_clean_folder_passes(spark, sf0001):
     assert jobs.source_check(spark, sf0001).count() == 0
+
+
+def test_damaged_file_counts_as_missing(spark, sf0001, tmp_path):
+    for name in ("customers", "products", "shop_orders", "order_items", "order_feed"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Deliberately corrupted for the test: no Parquet file.
+    (tmp_path / "item_feed.parquet").write_bytes(b"PAR1 made up, not a table PAR1")
+    got = jobs.source_check(spark, str(tmp_path)).collect()
+    assert [(r["table_name"], r["problem"]) for r in got] == [("item_feed", "missing")]
