@@ -25,6 +25,7 @@ from cartwheel.llm.text import BLANKS, lower_ascii
 class LineRuns:
     """Document counts per line key, as sorted Parquet runs under ``folder``.
 
+    Each key also has a keeper, one of the documents that hold the line.
     ``runs`` lists (level, path); store it to continue in a later session.
     """
 
@@ -35,8 +36,8 @@ class LineRuns:
     runs: list[tuple[int, str]] = field(default_factory=list)
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch: one row (``key``) for each document and key in it."""
-        counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"))
+        """Add a batch: one row (``key``, ``doc_id``) for each document and key in it."""
+        counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("keeper"))
         if self.runs:
             common = self._read(self.runs).where(F.col("n_docs") >= self.min_docs).select("key")
             counts = counts.join(common, "key", "left_anti")
@@ -49,14 +50,15 @@ class LineRuns:
 
     def common_keys(self) -> DataFrame:
         """Keys found in at least ``min_docs`` documents of all batches."""
-        return self._merged(self.runs).where(F.col("n_docs") >= self.min_docs).select("key")
+        return self._merged(self.runs).where(F.col("n_docs") >= self.min_docs).select("key", "keeper")
 
     def _read(self, runs: list[tuple[int, str]]) -> DataFrame:
-        return reduce(DataFrame.union, [self.spark.read.schema("key binary, n_docs long").parquet(path)
+        return reduce(DataFrame.union, [self.spark.read.schema("key binary, n_docs long, keeper long").parquet(path)
                                         for _, path in runs])
 
     def _merged(self, runs: list[tuple[int, str]]) -> DataFrame:
-        return self._read(runs).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
+        return self._read(runs).groupBy("key").agg(
+            F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
 
     def _write(self, level: int, counts: DataFrame) -> None:
         path = f"{self.folder}/level-{level}-{uuid.uuid4().hex}"
@@ -73,7 +75,7 @@ def _key(line: Column) -> Column:
     return F.when(stripped != "", F.unhex(F.md5(lower_ascii(stripped))))
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, keep_one: bool = False) -> DataFrame:
     """Remove every line whose key is in at least ``min_docs`` documents.
 
     ``docs`` needs a unique ``doc_id`` and ``text``. Returns all its columns
@@ -82,7 +84,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
 
     A null or empty text is one empty line and becomes the empty text. Blank
     lines always stay. Repeats within one document count once. The documents
-    are added to the runs in ``batches`` parts.
+    are added to the runs in ``batches`` parts. With ``keep_one``, one of the
+    documents that hold a common line keeps it, so no content is lost for good.
     """
     spark = docs.sparkSession
     keyed = checkpoint(docs.select("doc_id", F.transform(_lines(F.col("text")), _key).alias("keys")))
@@ -91,10 +94,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for batch in range(batches):
         store.add(keyed.where(part == batch)
-                  .select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key")))
+                  .select("doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("key")))
 
-    dropped = (keyed.select("doc_id", F.posexplode("keys").alias("pos", "key")).where(F.col("key").isNotNull())
-               .join(store.common_keys(), "key", "left_semi")
+    common = (keyed.select("doc_id", F.posexplode("keys").alias("pos", "key")).where(F.col("key").isNotNull())
+              .join(store.common_keys(), "key"))
+    dropped = ((common.where(F.col("doc_id") != F.col("keeper")) if keep_one else common)
                .groupBy("doc_id").agg(F.collect_list("pos").alias("_dropped")))
     lines, gone = _lines(F.col("text")), F.col("_dropped")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
