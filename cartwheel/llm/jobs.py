@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, exact_dedup, language, line_dedup, near_copies, packing, sharding, top_products, toxicity, url_reputation
+from cartwheel.llm import (bpe, exact_dedup, language, line_dedup, near_copies, packing, sharding, top_products,
+                           toxicity, url_reputation)
 from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
@@ -65,8 +66,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to token ids and decode them again."""
-    encoded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_path())
-    return bpe.decode(encoded, tokenizer_path()).select(
+    return bpe.encode(read_table(spark, root, "documents"), tokenizer_path(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -20,11 +20,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.lineage import checkpoint
-from cartwheel.llm.bpe import WordEncoder, share_encoder
+from cartwheel.llm.bpe import share_tokenizer, worker_encoder
+from cartwheel.llm.ranks import rank_within
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -34,11 +34,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     the ids as little-endian 32-bit integers). Null and empty texts give one
     piece that holds only ``end_id``.
     """
-    shared = share_encoder(docs, tokenizer_path)
+    tokenizer = share_tokenizer(docs, tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(*shared.value)
+        encoder = worker_encoder(tokenizer.value)
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
@@ -211,16 +211,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     Pieces of one length are interchangeable, so each takes the plan's place of
-    its rank among them. Ranks come from counts per partition and length; no
-    task has to hold all pieces of a common length. Input columns of the two
+    its rank among them. Input columns of the two
     names are replaced. An empty table stays empty.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset").withColumn("_part", F.spark_partition_id()))
-    counts = checkpoint(pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n")))
-    numbers = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    before = counts.withColumn("_before", F.sum("_n").over(
-        Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).drop("_n")
-
+    ranked, numbers = rank_within(pieces.drop("sequence_id", "offset"), "length", "_rank")
     places = np.array(sorted(plan_sequences(numbers, capacity).places), np.int64).reshape(-1, 5)
     longest_rank = max(numbers.values(), default=0) + 1
     shared = pieces.sparkSession.sparkContext.broadcast((places[:, 0] * longest_rank + places[:, 1], places[:, 1:]))
@@ -231,10 +225,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         found = places[np.searchsorted(starts, length.to_numpy() * longest_rank + rank.to_numpy(), "right") - 1]
         return pd.DataFrame({"sequence_id": found[:, 2] + rank.to_numpy() - found[:, 0], "offset": found[:, 3]})
 
-    own = F.row_number().over(Window.partitionBy("_part", "length").orderBy(F.lit(0))) - 1
-    return (pieces.withColumn("_own", own).join(before, ["length", "_part"])
-            .withColumn("_place", place("length", F.coalesce("_before", F.lit(0)) + F.col("_own")))
-            .select(*[c for c in pieces.columns if c != "_part"], "_place.sequence_id", "_place.offset"))
+    placed = ranked.withColumn("_place", place("length", "_rank"))
+    return placed.select(*[c for c in placed.columns if c[0] != "_"], "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
