@@ -69,13 +69,12 @@ class ToxicityModel:
             yield 1 / (1 + exp(-max(-30.0, min(30.0, self.base + sum(self.weights[f] for f in sorted(found))))))
 
 
-def _swaps(ids: set[int]) -> Iterator[tuple[int, int]]:
-    """For each group word of a text, every word that can stand in for it."""
+def _swaps(ids: set[int]) -> Iterator[tuple[set[int], set[int]]]:
+    """For each group word of a text, the features that go and come with every stand-in."""
     for kind in IDENTITY_TERMS:
-        terms = [crc32(term.encode()) for term in kind]
-        for term in terms:
-            if term in ids:
-                yield from ((term, other) for other in terms if other not in ids)
+        terms = [set(features(term.encode())) for term in kind]
+        for term in (t for t in terms if t <= ids):
+            yield from ((term - other, other - term - ids) for other in terms if not other <= ids)
 
 
 def _telling_features(ids: pd.Series, toxic: np.ndarray, most: int) -> list[int]:
@@ -112,7 +111,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     if sample["toxic"].nunique() < 2:
         return ToxicityModel(30.0 if (sample["toxic"] == 1).any() else -30.0, {})
     toxic = sample["toxic"].to_numpy(float)
-    terms = {crc32(t.encode()) for kind in IDENTITY_TERMS for t in kind}
+    seen = set(chain.from_iterable(sample["ids"]))
+    terms = {f for kind in IDENTITY_TERMS if any(crc32(term.encode()) in seen for term in kind)
+             for term in kind for f in features(term.encode())}
     chosen = list(dict.fromkeys([*_telling_features(sample["ids"], toxic, max_features), *sorted(terms)]))
     place = {word: i for i, word in enumerate(chosen)}
 
@@ -121,8 +122,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     changes = np.zeros((len(chosen) + 1, len(chosen) + 1))
     for row, ids in zip(present, sample["ids"], strict=True):
         row[[place[i] for i in ids if i in place]] = 1
-        for old, new in _swaps({i for i in ids if i in terms}):
-            changes[np.ix_([place[old], place[new]], [place[old], place[new]])] += [[1, -1], [-1, 1]]
+        for gone, come in _swaps({i for i in ids if i in terms}):
+            places = [place[f] for f in (*gone, *come)]
+            signs = np.array([-1] * len(gone) + [1] * len(come))
+            changes[np.ix_(places, places)] += np.outer(signs, signs)
 
     # Both labels weigh the same, so that a rare one isn't explained away.
     weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
