@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import DEFAULT_AS_OF
 from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, gaps,
-                                 marts, models, orders, profiles, quality, reports, revenue, rfm, staging)
+                                 lines, marts, models, orders, profiles, quality, reports, revenue, rfm, staging)
 from cartwheel.functions.lineage import checkpoint
 from cartwheel.sources import feeds
 from cartwheel.sources.tables import ShopTables, table_path
@@ -410,3 +410,15 @@ def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.repeat_purchase_rate(_t(spark, root).orders)
+
+
+# Order lines ------------------------------------------------------------------------
+
+def fct_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lines.fct_order_lines(t.orders, t.items, t.customers, t.products)
+
+
+def category_migration(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lines.category_migration(t.orders, t.items, t.products)

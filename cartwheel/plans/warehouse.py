@@ -176,7 +176,7 @@ def refresh_from_csv(spark: SparkSession, source_dir: str, root: str, as_of=DEFA
             .write.mode("overwrite").parquet(_path(root, "bronze", "date_dim"))
 
     try:
-        report = refresh_warehouse(spark, extracts, root, as_of, raise_on_failed_checks)
+        report = refresh_warehouse(spark, extracts, root, as_of, raise_on_failed_checks, full_refresh)
     except QualityCheckFailed:
         write_calendar()
         raise
