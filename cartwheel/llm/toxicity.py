@@ -127,8 +127,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
             signs = np.array([-1] * len(gone) + [1] * len(come))
             changes[np.ix_(places, places)] += np.outer(signs, signs)
 
-    # Both labels weigh the same, so that a rare one isn't explained away.
-    weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    # A rare label weighs more than its share, so that it isn't explained away, but less than the
+    # common one, which texts without any telling word then get.
+    odds = np.sqrt(toxic.mean() / (1 - toxic.mean()))
+    weight = np.where(toxic == 1, odds / toxic.sum(), 1 / (1 - toxic).sum()) / (1 + odds)
     penalty = ridge * np.diag([1.0] * len(chosen) + [1e-3]) + fairness / len(sample) * changes
     w = np.zeros(len(chosen) + 1)
     for _ in range(60):  # Newton steps

@@ -37,3 +37,9 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["predicted"] for r in score_toxicity(docs, fit_toxicity_model(docs, labels)).collect()} == {0}
     assert score_toxicity(docs.limit(0), fit_toxicity_model(docs, labels)).count() == 0
+
+
+def test_labels_without_telling_words_reject_nothing(spark):
+    docs = documents(spark, [f"w{i}" for i in range(50)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    assert score_toxicity(docs, fit_toxicity_model(docs, labels)).where("predicted = 1").count() == 0
