@@ -35,7 +35,12 @@ REPEATS = 4
 #: Longest table of common n-grams; others count as rare, which only costs time.
 MOST_COMMON = 1 << 18
 
-ORDERS = 3
+#: Under the first order, documents are listed by their prefix. Under the others, so many
+#: times its length is compared: the more, the more n-grams two similar sets must share there.
+OTHER_ORDERS = (2, 1)
+
+#: Bits of the map that marks documents whose whole sets are wanted.
+MARKS = 1 << 27
 
 FOLD = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 _BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,30 +83,52 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(run)
 
 
+def _prefix_length(n: Column, percent: int) -> Column:
+    """How many first n-grams of a set hold one of any set it links with."""
+    return n - F.ceil(n * percent / F.lit(100) - 1e-9) + 1
+
+
 def _needed(a: Column, b: Column, percent: int) -> Column:
     """Least overlap with which sets of sizes a and b link."""
     return F.ceil((a + b) * percent / F.lit(100 + percent) - 1e-9)
 
 
-def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of the corpus in sorted order, and their counts."""
-    def repeated(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Size and digest of every document's set, and the corpus's most frequent shingles.
+
+    Returns ``doc_id``, ``n`` and ``digest``, then the frequent shingles in
+    sorted order and their counts.
+    """
+    def sizes_and_repeats(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = [shingles(text, words) for text in part["text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n": [len(own) for own in found],
+                                "digest": [_digest(own) for own in found], "shingle": None})
             values, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             often = counts >= REPEATS
-            yield pd.DataFrame({"shingle": values[often].view(np.int64), "n": counts[often]})
+            yield pd.DataFrame({"doc_id": None, "n": counts[often], "digest": None,
+                                "shingle": values[often].view(np.int64)})
 
-    top = (docs.select("text").mapInPandas(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = checkpoint(docs.select("doc_id", "text").mapInPandas(
+        sizes_and_repeats, "doc_id long, n long, digest binary, shingle long"))
+    top = (found.where("digest is null").groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow())
     values, counts = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(values)
-    return values[order], counts[order]
+    return found.where("digest is not null").drop("shingle"), values[order], counts[order]
+
+
+def _digest(own: np.ndarray) -> bytes:
+    return np.array([own.sum(dtype=np.uint64), _mix(own).sum(dtype=np.uint64)]).tobytes()
+
 
+def prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """One row per distinct set: its smallest ``doc_id``, ``n`` and its prefix under each order.
 
-def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: ``n`` shingles, a digest of the set, and its prefix under each order."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
+    ``prefix`` has whole shingles. ``others`` has the distinct 16-bit ends of
+    the first ones under each other order, enough to count what two sets share.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((common, counts))
 
     def first(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, counts = shared.value
@@ -110,41 +137,72 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
                 own = shingles(text, words)
+                if not len(own):
+                    continue
                 rank = np.zeros(len(own), np.uint64)
                 if len(common):
                     place = np.minimum(np.searchsorted(common, own), len(common) - 1)
                     rank = np.where(common[place] == own, ranks[place], rank)
-                length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                length = len(own) - -(-percent * len(own) // 100) + 1
                 orders = []
-                for i in range(ORDERS):
+                for i, times in enumerate((1, *OTHER_ORDERS)):
                     key = (rank << np.uint64(58)) | (_mix(own ^ np.uint64(i * _BASE % (1 << 64))) >> np.uint64(6))
-                    orders.append(own[np.argsort(key)[:length]].view(np.int64))
-                digest = [own.sum(dtype=np.uint64), _mix(own).sum(dtype=np.uint64)]
-                rows.append((doc_id, len(own), np.array(digest).view(np.int64), orders[0],
-                             [order.astype(np.int32) for order in orders[1:]]))
+                    orders.append(own[np.argsort(key)[:times * length]].view(np.int64))
+                rows.append((doc_id, len(own), _digest(own), orders[0], [np.unique(o.astype(np.int16)) for o in orders[1:]]))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "others"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        first, "doc_id long, n long, digest array<long>, prefix array<long>, others array<array<int>>")
+    found = docs.select("doc_id", "text").mapInPandas(
+        first, "doc_id long, n long, digest binary, prefix array<long>, others array<array<smallint>>")
+    return found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "prefix", "others"), "doc_id").alias("first")
+                                       ).select("first.*")
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and all ``shingles`` of the documents in ``wanted``, and of a few more.
+
+    The wanted ids are marked in a bitmap of fixed size, so the texts are
+    filtered where they are read instead of being shuffled for a join.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    marked = np.zeros(MARKS // 8, np.uint8)
+    for row in (wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator()):
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marked[(row["bucket"] - 1) * len(bits):row["bucket"] * len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(marked)
+
+    def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = shared.value
+        for part in parts:
+            place = part["bit"].to_numpy() - 1
+            part = part[(marked[place >> 3] >> (place & 7)) & 1 == 1]
+            own = [shingles(text, words).view(np.int64) for text in part["text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "shingles": pd.Series(own, dtype=object)})
 
+    return docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(sets, "doc_id long, shingles array<long>")
 
-def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that link: prefixes under the other orders first, then whole sets."""
-    @F.pandas_udf("array<long>")
-    def whole_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, words).view(np.int64) for text in texts], dtype=object)
 
-    def side(rows: DataFrame, name: str, column: str) -> DataFrame:
-        return rows.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that link: prefixes under the other orders first, then whole sets.
 
-    others = sketches.select("doc_id", "others")
-    pairs = pairs.join(side(others, "a", "others"), "a").join(side(others, "b", "others"), "b")
-    for i in range(ORDERS - 1):
-        pairs = pairs.where(F.arrays_overlap(F.col("others_a")[i], F.col("others_b")[i]))
+    Of two sets that link, each has only so many n-grams that the other lacks.
+    All others among its first ones are also among the first of the other set.
+    """
+    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    pairs = pairs.join(side(firsts, "a", "n", "others"), "a").join(side(firsts, "b", "n", "others"), "b")
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    lacking = n_a + n_b - 2 * _needed(n_a, n_b, percent)
+    for i, times in enumerate(OTHER_ORDERS):
+        own_a, own_b = F.col("others_a")[i], F.col("others_b")[i]
+        length_a, length_b = (F.least(n, times * _prefix_length(n, percent)) for n in (n_a, n_b))
+        # Two n-grams with the same 16 bits count once, in both sets.
+        merged = F.least(length_a - F.size(own_a), length_b - F.size(own_b))
+        least = F.greatest(F.lit(1), F.least(length_a, length_b) - lacking - merged)
+        pairs = pairs.where(F.size(F.array_intersect(own_a, own_b)) >= least)
     pairs = checkpoint(pairs.select("a", "b"))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = checkpoint(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
-                      .select("doc_id", whole_set("text").alias("shingles")))
+    sets = checkpoint(_whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words))
     both = pairs.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return both.where(overlap >= _needed(F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
@@ -160,11 +218,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Null, empty and blank texts have no n-grams and stay alone. A text of fewer
     words is one run. Links are exact but for collisions of 64-bit hashes.
     """
-    sketches = checkpoint(prefixes(docs, words, percent))
-
+    sized, common, counts = survey(docs, words)
     # Equal sets need no search; the smallest id stands for them.
-    sets = sketches.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = checkpoint(prefixes(docs, words, percent, common, counts))
 
     listed = firsts.select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     group = Window.partitionBy("shingle")
@@ -194,6 +250,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = links.unionByName(_verified(pairs, firsts, docs, words, percent))
 
     roots = connected_components(links)
+    sets = sized.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     named = rooted(sets, "first_id", "component_id").drop("first_id")
-    return sketches.join(named, "digest", "left").select(
+    return sized.join(named, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
