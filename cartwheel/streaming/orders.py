@@ -16,7 +16,7 @@ query writes its complete result each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,9 +41,14 @@ def _replace(df: DataFrame, path: str) -> None:
 
 def order_versions(stream: DataFrame) -> DataFrame:
     """Per parsed order_id, the distinct raw versions seen so far (exact
-    repeats collapse). Rows whose order_id does not parse share the NULL key."""
-    typed = typed_orders(stream)
-    return typed.groupBy("order_id").agg(F.collect_set(RAW).alias("versions"))
+    repeats collapse). A row whose order_id does not parse has a key of its
+    own, so that bad rows don't pile up in one state row."""
+    return typed_orders(stream).groupBy("order_id", _bad_row()).agg(F.collect_set(RAW).alias("versions"))
+
+
+def _bad_row() -> Column:
+    """The raw fields of a row without an order_id, else NULL."""
+    return F.when(F.col("order_id").isNull(), F.col(RAW)).alias("bad_row")
 
 
 def decide_orders(versions: DataFrame, customers: DataFrame, stored_orders: DataFrame, mark) -> DataFrame:
@@ -93,9 +98,11 @@ def start_order_ingest(spark: SparkSession, source_dir: str, output_dir: str, ch
 def ingest_decisions(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each order id's latest decision rows (one per raw version)."""
     changes = spark.read.parquet(f"{output_dir}/changes")
-    latest = changes.groupBy("order_id").agg(F.max("batch_id").alias("_latest"))
-    joined = changes.join(latest, changes["order_id"].eqNullSafe(latest["order_id"]), "inner")
-    return joined.filter(F.col("batch_id") == F.col("_latest")).select(changes["*"]).drop("batch_id")
+    changes = changes.withColumn("bad_row", _bad_row())
+    latest = changes.groupBy("order_id", "bad_row").agg(F.max("batch_id").alias("_latest"))
+    joined = changes.join(latest, changes["order_id"].eqNullSafe(latest["order_id"])
+                          & changes["bad_row"].eqNullSafe(latest["bad_row"]), "inner")
+    return joined.filter(F.col("batch_id") == F.col("_latest")).select(changes["*"]).drop("batch_id", "bad_row")
 
 
 def ingested_orders(spark: SparkSession, output_dir: str) -> DataFrame:
