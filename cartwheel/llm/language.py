@@ -10,6 +10,9 @@ A text's n-grams are marked in a row of ``BUCKETS`` places. The kernel with all
 landmarks is then a matrix product, and since the regression is linear in the
 kernel, landmarks and coefficients are multiplied once after fitting. Scoring
 is one product of a block of rows with a small matrix.
+
+The best score tells whether a text is in any of the languages at all. What a
+text can reach depends on how many n-grams it has, so the limit does too.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.sampling import sample_per_label
+from cartwheel.llm.text import held_out
 
 GRAM_LENGTHS = (1, 2, 3, 4)
 BUCKETS = 1 << 15
@@ -51,15 +55,21 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """One row per text: how well each language fits, 1 for its typical text."""
+    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One row per text: how well each language fits, 1 for its typical text.
+
+        Also returns each text's size, the binary logarithm of its number of n-grams.
+        """
         found = np.empty((len(texts), len(self.languages)), np.float32)
+        sizes = np.empty(len(texts), np.int32)
         for start in range(0, len(texts), BLOCK_ROWS):
             block = texts[start:start + BLOCK_ROWS]
             marks = np.zeros((len(block), BUCKETS), np.float32)
             gram_presence(block, marks)
-            found[start:start + BLOCK_ROWS] = marks @ self.weights / np.sqrt(marks.sum(1, keepdims=True))
-        return found
+            present = marks.sum(1, keepdims=True)
+            found[start:start + BLOCK_ROWS] = marks @ self.weights / np.sqrt(present)
+            sizes[start:start + BLOCK_ROWS] = np.log2(present[:, 0])
+        return found, sizes
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks_per_language: int = 60,
@@ -99,6 +109,11 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks_p
     return LanguageModel(languages, (landmarks.T @ coefficients).astype(np.float32))
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column ``text`` has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from the whole ``text``.
 
@@ -106,19 +121,59 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text if the model knows no language. Ties go to the language that sorts
     first. Input columns of the two names are replaced.
     """
+    return _identified(docs, model).drop("_size")
+
+
+def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The columns of ``identify_languages`` and each text's ``_size``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, size int")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        scores = model.scores(texts.tolist())
+        scores, sizes = model.scores(texts.tolist())
         return pd.DataFrame({"lang_pred": np.array(model.languages, object)[scores.argmax(1)],
-                             "score": scores.max(1).clip(0, 1).astype(float)})
+                             "score": scores.max(1).clip(0, 1).astype(float), "size": sizes})
 
     docs = docs.drop("lang_pred", "score")
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "_size": F.lit(0)})
+    readable = has_letter("text")
     return (docs.withColumn("_found", predict(F.when(readable, F.col("text")).otherwise("")))
             .withColumns({"lang_pred": F.when(readable, F.col("_found.lang_pred")).otherwise("und"),
-                          "score": F.when(readable, F.col("_found.score")).otherwise(0.0)}).drop("_found"))
+                          "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
+                          "_size": F.col("_found.size")}).drop("_found"))
+
+
+def lowest_scores(labelled: DataFrame, model: LanguageModel, per_language: int = 3000) -> dict[tuple[str, int], float]:
+    """The score that a text of each language and size must reach to be in that language.
+
+    ``labelled`` has ``doc_id``, ``text`` and ``lang`` of documents that the
+    model didn't learn from; about ``per_language`` of each language are read.
+    The limit is half their median score, which other languages rarely reach,
+    but never above what 999 of 1,000 of them reach.
+    """
+    sample = sample_per_label(labelled.select("doc_id", "lang", "text"), "lang", "doc_id", per_language)
+    rows = (_identified(sample, model).where(F.col("lang") == F.col("lang_pred")).groupBy("lang", "_size")
+            .agg(F.percentile_approx("score", [0.001, 0.5]).alias("reached")).collect())
+    return {(r["lang"], r["_size"]): min(r["reached"][0], r["reached"][1] / 2) for r in rows}
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """Keep the documents written in one of the languages that ``lang`` names.
+
+    The languages are learned from ``docs`` itself. A document goes if it has no
+    letter or scores below the limit of its best language. Sizes that no
+    held-out document had take the limit of the next smaller one, or none. If
+    ``lang`` is always null, every document with a letter stays.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    apart = held_out(F.col("doc_id"))
+    limits = lowest_scores(docs.where(apart), fit_language_model(docs.where(~apart)))
+    passes = F.lit(True)
+    for (lang, size), limit in sorted(limits.items()):
+        # Larger sizes come later and so decide first.
+        passes = F.when((F.col("lang_pred") == lang) & (F.col("_size") >= size), F.col("score") >= limit).otherwise(passes)
+    return _identified(docs, model).where((F.col("lang_pred") != "und") & passes).select(*docs.columns)

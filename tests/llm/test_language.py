@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cartwheel.llm.jobs import document_languages
-from cartwheel.llm.language import fit_language_model, identify_languages
+from cartwheel.llm.language import fit_language_model, identify_languages, in_known_language
 from tests.llm.helpers import documents
 
 
@@ -25,3 +25,22 @@ def test_odd_texts_and_missing_labels(spark):
     assert all(0 <= r["score"] <= 1 for r in found.collect()) and found.collect()[6]["lang_pred"] == "en"
     unknown = identify_languages(docs, fit_language_model(docs.limit(0)))
     assert {(r["lang_pred"], r["score"]) for r in unknown.collect()} == {("und", 0.0)}
+
+
+def test_only_documents_in_a_labelled_language_stay(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    # Made-up documents without a label: two languages that no label names, and random letters.
+    strange = documents(spark, [
+        "Съешь же ещё этих мягких французских булок, да выпей чаю и приходи завтра утром. " * 3,
+        "Bugün hava çok güzel, bu yüzden çocuklar parkta oynuyor ve anneleri onları izliyor. " * 3,
+        "xq zvbk wqpt jjkd hhfg qqwx zxcv bnmk lkjh gfds qpwo eiru tyal skdj fhgz mxnc bv rtyp wvxz kqjh",
+        "12 !?"], lang=None).withColumn("doc_id", -1 - F.col("doc_id"))
+    kept = in_known_language(docs.unionByName(strange.select(*docs.columns)))
+    assert kept.columns == docs.columns
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.998 * docs.count()
+
+
+def test_without_labels_every_document_with_a_letter_stays(spark):
+    docs = documents(spark, ["the cat", "的", "12 !?", None], lang=None)
+    assert [r["doc_id"] for r in in_known_language(docs).orderBy("doc_id").collect()] == [0, 1]
