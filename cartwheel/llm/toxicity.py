@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
-from math import exp
+from math import erfc, exp, sqrt
 from zlib import crc32
 
 import numpy as np
@@ -77,26 +77,41 @@ def _swaps(ids: set[int]) -> Iterator[tuple[set[int], set[int]]]:
             yield from ((term - other, other - term - ids) for other in terms if not other <= ids)
 
 
-def _telling_features(ids: pd.Series, toxic: np.ndarray, most: int) -> list[int]:
-    """Features whose presence goes with the label beyond chance (chi-square), strongest first."""
+def _telling_features(ids: pd.Series, toxic: np.ndarray, most: int, false_share: float = 0.05) -> list[list[int]]:
+    """Features that toxic texts hold more often than by chance (chi-square), strongest first.
+
+    Words of harmless texts don't count, or a text without any known word would look toxic.
+
+    The limit follows from the number of features and of texts: about
+    ``false_share`` of the chosen ones are there by chance (Benjamini-Hochberg).
+    Features that exactly the same texts hold come as one group.
+    """
+    held = ids.str.len()
+    marks = np.random.default_rng(1).integers(1 << 50, size=len(ids))  # their sum tells sets of texts apart
     flat = pd.DataFrame({"feature": np.concatenate(ids.to_list() or [[]]).astype(np.int64),
-                         "toxic": np.repeat(toxic, ids.str.len())})
-    found = flat.groupby("feature")["toxic"].agg(["size", "sum"])
+                         "toxic": np.repeat(toxic, held), "texts": np.repeat(marks, held)})
+    found = flat.groupby("feature").agg(size=("toxic", "size"), sum=("toxic", "sum"), texts=("texts", "sum"))
     n, share = len(toxic), toxic.mean()
     expected = found["size"] * share
     spread = expected * (1 - share) * (1 - found["size"] / n) + 1e-9
-    chi = (found["sum"] - expected) ** 2 / spread
-    return chi[chi > 40].nlargest(most).index.to_list()
+    found["chi"] = (found["sum"] - expected) ** 2 / spread
+    found = found.sort_values("chi", ascending=False, kind="stable")
+    chance = np.array([erfc(sqrt(chi / 2)) for chi in found["chi"]])
+    passed = np.flatnonzero(chance <= false_share * np.arange(1, len(found) + 1) / len(found))
+    found = found.head(passed[-1] + 1 if len(passed) else 0)
+    found = found[found["sum"] > found["size"] * share]
+    return [list(group) for group in found.groupby("texts", sort=False).groups.values()][:most]
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_features: int = 400,
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_features: int = 3000,
                        ridge: float = 1e-5, fairness: float = 10.0) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Only about ``per_label`` documents of each label are read for the fit, and
     reach the driver as the numbers of their distinct features. Null texts and
     labels are ignored. If all labels agree, every text gets that label.
-    Without labels, no text is toxic.
+    Without labels, no text is toxic. ``max_features`` bounds the driver's
+    memory; features that the same texts hold count once.
     """
     def ids_of(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -114,14 +129,18 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     seen = set(chain.from_iterable(sample["ids"]))
     terms = {f for kind in IDENTITY_TERMS if any(crc32(term.encode()) in seen for term in kind)
              for term in kind for f in features(term.encode())}
-    chosen = list(dict.fromkeys([*_telling_features(sample["ids"], toxic, max_features), *sorted(terms)]))
-    place = {word: i for i, word in enumerate(chosen)}
+    telling = [[f for f in group if f not in terms] for group in _telling_features(sample["ids"], toxic, max_features)]
+    chosen = [*filter(None, telling), *([term] for term in sorted(terms))]
+    place = {word: i for i, group in enumerate(chosen) for word in group}
+    # One column of this height is penalised like a column of ones for each feature of the group.
+    height = np.sqrt([len(group) for group in chosen])
 
     present = np.zeros((len(sample), len(chosen) + 1))
     present[:, -1] = 1
     changes = np.zeros((len(chosen) + 1, len(chosen) + 1))
     for row, ids in zip(present, sample["ids"], strict=True):
-        row[[place[i] for i in ids if i in place]] = 1
+        places = [place[i] for i in ids if i in place]
+        row[places] = height[places]
         for gone, come in _swaps({i for i in ids if i in terms}):
             places = [place[f] for f in (*gone, *come)]
             signs = np.array([-1] * len(gone) + [1] * len(come))
@@ -141,7 +160,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
         w -= step / max(1.0, np.abs(step).max() / 3)
         if np.abs(step).max() < 1e-4:
             break
-    return ToxicityModel(float(w[-1]), {word: float(w[i]) for word, i in place.items() if abs(w[i]) > 1e-9})
+    return ToxicityModel(float(w[-1]), {word: float(w[i] / height[i]) for word, i in place.items()
+                                        if abs(w[i]) > 1e-9})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

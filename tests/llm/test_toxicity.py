@@ -32,6 +32,15 @@ def test_neutral_mention_of_a_group_is_not_toxic(spark):
     assert fair[2] > 0.5 > fair[3]
 
 
+def test_a_few_labels_are_enough_for_a_clear_insult(spark):
+    # Made-up sentences with an insult.
+    docs = documents(spark, [f"the {'scum' if i < 6 else 'people'} of {'house' if i % 2 else 'street'}" for i in range(30)])
+    labels = docs.select("doc_id", (F.col("doc_id") < 6).cast("int").alias("toxic"))
+    asked = documents(spark, ["you are scum", "the people", "a house"])
+    found = score_toxicity(asked, fit_toxicity_model(docs, labels)).orderBy("doc_id")
+    assert [r["predicted"] for r in found.collect()] == [1, 0, 0]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["a", None, ""])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
