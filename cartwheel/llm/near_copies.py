@@ -14,6 +14,9 @@ pairs. In each list of documents that share a prefix n-gram, all are first
 compared with the smallest id. What hangs together after that needs no further
 look; only documents still apart from the list's first are compared with the
 other members. So every pair that could join two groups is tested.
+
+Of two sets that link, the smaller one has the first n-gram they share within
+an even shorter prefix. Lists in which no document has it there are left out.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.lineage import checkpoint
@@ -208,6 +211,22 @@ def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, words: int,
     return both.where(overlap >= _needed(F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
 
 
+def _linkable(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows whose n-gram can be the first that the set shares with one of its size or larger."""
+    return rows.where(F.col("n") - F.col("at") >= _needed(F.col("n"), F.col("n"), percent))
+
+
+def shared_lists(firsts: DataFrame, percent: int) -> DataFrame:
+    """Who shares a prefix n-gram with whom: ``shingle``, ``doc_id``, ``n``, ``at`` and the list's ``head``.
+
+    The head is the smallest id that could link with a set of its size or
+    larger there. It has no row of its own, so an n-gram of one set has none.
+    """
+    listed = firsts.select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
+    heads = _linkable(listed, percent).groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at")).alias("head"))
+    return listed.join(heads, "shingle").where(F.col("doc_id") != F.col("head.doc_id"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose n-gram sets are similar by at least ``percent``.
 
@@ -222,17 +241,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Equal sets need no search; the smallest id stands for them.
     firsts = checkpoint(prefixes(docs, words, percent, common, counts))
 
-    listed = firsts.select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    group = Window.partitionBy("shingle")
-    shared = checkpoint(listed.withColumn("head", F.min(F.struct("doc_id", "n", "at")).over(group))
-                        .withColumn("members", F.count(F.lit(1)).over(group)).where("members > 1").drop("members"))
+    shared = checkpoint(shared_lists(firsts, percent))
 
     def possible(a: str, b: str) -> Column:
         """Whether two sets can still link if this is the first n-gram they share."""
         size_a, size_b = F.col(f"{a}n"), F.col(f"{b}n")
         return F.least(size_a - F.col(f"{a}at"), size_b - F.col(f"{b}at")) >= _needed(size_a, size_b, percent)
 
-    pairs = shared.where((F.col("doc_id") != F.col("head.doc_id")) & possible("", "head.")).select(
+    pairs = shared.where(possible("", "head.")).select(
         F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = checkpoint(_verified(pairs, firsts, docs, words, percent))
     roots = connected_components(links)
@@ -243,10 +259,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     members = rooted(shared.withColumn("head_id", F.col("head.doc_id")).drop("head"), "doc_id", "root")
     members = checkpoint(rooted(members, "head_id", "head_root").drop("head_id"))
-    apart = members.where(F.col("root") != F.col("head_root")).select(
-        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "at", "root")])
-    pairs = (apart.join(members, "shingle").where((F.col("x_root") != F.col("root")) & possible("x_", ""))
-             .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
+    apart = members.where(F.col("root") != F.col("head_root"))
+
+    def across(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Pairs of different groups whose smaller set comes from the first table."""
+        smaller = _linkable(smaller, percent).select(
+            "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "at", "root")])
+        return (smaller.join(larger, "shingle")
+                .where((F.col("x_n") <= F.col("n")) & (F.col("x_root") != F.col("root")) & possible("x_", ""))
+                .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")))
+
+    pairs = across(apart, members).unionByName(across(members, apart)).distinct()
     links = links.unionByName(_verified(pairs, firsts, docs, words, percent))
 
     roots = connected_components(links)

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.near_copies import near_copies
+from cartwheel.llm.near_copies import near_copies, shared_lists
 from tests.llm.helpers import documents
 
 
@@ -40,6 +40,16 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in got] == brute_force(texts, words, percent)
 
 
+def test_lists_without_a_possible_link_are_left_out(spark):
+    # Sets of 20 with 80 %: prefixes of 5 n-grams, of which the first 3 can start a link of equal sets.
+    firsts = spark.createDataFrame([(0, 20, [1, 2, 3, 4, 5]), (1, 20, [6, 7, 1, 8, 5]), (2, 20, [9, 10, 11, 12, 5]),
+                                    (3, 20, [13, 14, 15, 1, 16])], "doc_id long, n long, prefix array<long>")
+    lists = shared_lists(firsts, 80)
+    assert {(r["shingle"], r["doc_id"], r["head"]["doc_id"]) for r in lists.collect()} == {(1, 1, 0), (1, 3, 0)}
+    # A window would read each list in a single task.
+    assert "Window" not in lists._jdf.queryExecution().toString()
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, ["a b c", "a b c"]).withColumnsRenamed({"lang": "n", "source": "digest"})
     assert near_copies(docs.limit(0)).count() == 0
