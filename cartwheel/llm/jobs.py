@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (bpe, exact_dedup, language, line_dedup, near_copies, packing, sharding, top_products,
-                           toxicity, url_reputation)
+from cartwheel.llm import (bpe, exact_dedup, language, line_dedup, main_text, near_copies, packing, sharding,
+                           top_products, toxicity, url_reputation)
 from cartwheel.llm.text import held_out
 from cartwheel.sources.tables import read_table
 
@@ -100,3 +100,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return near_copies.near_copies(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every crawled page, without menus, adverts and comments."""
+    return main_text.extract_main_text(read_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
