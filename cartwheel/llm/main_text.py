@@ -124,7 +124,7 @@ class Page:
         inside_article = any(self._open_tags.get(name) for name in ARTICLES)
         noise = tag in NO_ARTICLE or (tag == "header" and not inside_article) or (
             tag != "main" and "=" in attributes and NAMED_NOISE.search(attributes) is not None)
-        if tag in ARTICLES and not noise:
+        if tag in ARTICLES and not noise and self._open_tags.get("form"):
             # Some pages are one large form.
             for node in self._open:
                 if self.tags[node] == "form":
