@@ -154,9 +154,18 @@ def lowest_scores(labelled: DataFrame, model: LanguageModel, per_language: int =
     but never above what 999 of 1,000 of them reach.
     """
     sample = sample_per_label(labelled.select("doc_id", "lang", "text"), "lang", "doc_id", per_language)
-    rows = (_identified(sample, model).where(F.col("lang") == F.col("lang_pred")).groupBy("lang", "_size")
-            .agg(F.percentile_approx("score", [0.001, 0.5]).alias("reached")).collect())
-    return {(r["lang"], r["_size"]): min(r["reached"][0], r["reached"][1] / 2) for r in rows}
+    return {(r["lang"], r["_size"]): min(r["reached"][0], r["reached"][1] / 2)
+            for r in _reached_scores(_identified(sample, model)).collect() if r["reached"]}
+
+
+def _reached_scores(found: DataFrame) -> DataFrame:
+    """What 999 of 1,000 and what half of the rightly identified texts reach, by language and size.
+
+    The condition stands in the aggregate, because Spark would score every text
+    a second time to filter the rows first.
+    """
+    right = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))
+    return found.groupBy("lang", "_size").agg(F.percentile_approx(right, [0.001, 0.5]).alias("reached"))
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from cartwheel.llm.jobs import document_languages
-from cartwheel.llm.language import fit_language_model, identify_languages, in_known_language
+from cartwheel.llm.language import (_identified, _reached_scores, fit_language_model, identify_languages,
+                                    in_known_language)
 from tests.llm.helpers import documents
 
 
@@ -44,3 +45,9 @@ def test_only_documents_in_a_labelled_language_stay(spark, sf001):
 def test_without_labels_every_document_with_a_letter_stays(spark):
     docs = documents(spark, ["the cat", "的", "12 !?", None], lang=None)
     assert [r["doc_id"] for r in in_known_language(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_each_text_is_scored_once(spark):
+    docs = documents(spark, ["the cat and the dog"])
+    plan = _reached_scores(_identified(docs, fit_language_model(docs)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
