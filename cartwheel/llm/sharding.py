@@ -1,8 +1,9 @@
 """Dividing documents into shards of nearly equal bytes, copies together.
 
-Documents with equal texts form a group that stays in one shard. Groups are
-gathered by hash into at most ``BUNDLES`` bundles, so the problem has a bounded
-size however many documents there are. Karmarkar-Karp differencing then
+Documents with equal texts form a group that stays in one shard. Small groups
+are gathered by hash into at most ``BUNDLES`` bundles; one above a ``LARGE``-th
+of a shard is a bundle of its own, of which a shard can't hold more than that.
+So the problem has a bounded size however many documents there are. Karmarkar-Karp differencing then
 balances the bundles: the two partial divisions with the largest spread are
 combined again and again, the heaviest shard of one with the lightest of the
 other, until one division is left.
@@ -23,6 +24,7 @@ from cartwheel.functions.lineage import checkpoint
 from cartwheel.llm.ranks import rank_within
 
 BUNDLES = 20_000
+LARGE = 250
 SPLIT = 200
 
 
@@ -51,6 +53,10 @@ def balance(sizes: list[int], shards: int) -> np.ndarray:
     return np.array([places[i][0] for i in range(len(sizes))])
 
 
+def _bundle_sizes(sized: DataFrame) -> dict[int, int]:
+    return dict(sized.groupBy("_bundle").agg(F.sum("size")).collect())
+
+
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Give every document a ``shard`` and a ``slot``, its gapless place there.
 
@@ -66,21 +72,22 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.md5(text.cast("binary"))).alias("_text")))
 
-    bundle = F.pmod(F.xxhash64("_text"), F.lit(BUNDLES))
-    sizes = {row["bundle"]: row["size"] for row in
-             sized.groupBy(bundle.alias("bundle")).agg(F.sum("size").alias("size")).collect()}
+    sized = sized.withColumn("_bundle", F.pmod(F.xxhash64("_text"), F.lit(BUNDLES)))
+    sizes = _bundle_sizes(sized)
     fair = sum(sizes.values()) / shards
-    if crowded := [number for number, size in sizes.items() if size > fair]:
-        large = (sized.where(bundle.isin(crowded)).groupBy("_text").agg(F.sum("size").alias("size"))
-                 .where(F.col("size") > fair).select("_text").collect())
-        own = F.pmod(F.xxhash64("doc_id"), F.lit(SPLIT))
-        for i, row in enumerate(large):
-            bundle = F.when(F.col("_text") == F.lit(bytes(row["_text"])), own + BUNDLES + i * SPLIT).otherwise(bundle)
-        sizes = {row["bundle"]: row["size"] for row in
-                 sized.groupBy(bundle.alias("bundle")).agg(F.sum("size").alias("size")).collect()}
+    if crowded := [(number,) for number, size in sizes.items() if size > fair / LARGE]:
+        spark = docs.sparkSession
+        large = (sized.join(F.broadcast(spark.createDataFrame(crowded, "_bundle long")), "_bundle", "left_semi")
+                 .groupBy("_text").agg(F.sum("size").alias("size")).where(F.col("size") > fair / LARGE)
+                 .orderBy("_text").collect())
+        own = spark.createDataFrame([(row["_text"], BUNDLES + i * SPLIT, SPLIT if row["size"] > fair else 1)
+                                     for i, row in enumerate(large)], "_text binary, _first long, _parts long")
+        part = F.col("_first") + F.pmod(F.xxhash64("doc_id"), F.col("_parts"))
+        sized = sized.join(F.broadcast(own), "_text", "left").withColumn("_bundle", F.coalesce(part, "_bundle"))
+        sizes = _bundle_sizes(sized)
 
     numbers = sorted(sizes)
     placed = balance([sizes[number] for number in numbers], shards).tolist()
     table = docs.sparkSession.createDataFrame(list(zip(numbers, placed, strict=True)), "_bundle long, shard int")
-    dealt = sized.withColumn("_bundle", bundle).join(F.broadcast(table), "_bundle")
+    dealt = sized.join(F.broadcast(table), "_bundle")
     return rank_within(dealt.select("doc_id", "size", "text_crc32", "shard"), "shard", "slot")[0]

@@ -1,8 +1,13 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from itertools import product
 
-from cartwheel.llm.sharding import assign_shards, balance
+import pytest
+from pyspark.sql import functions as F
+
+from cartwheel.llm.sharding import BUNDLES, assign_shards, balance
 from tests.llm.helpers import documents
 
 
@@ -37,3 +42,25 @@ def test_empty_table(spark):
     docs = documents(spark, ["a"]).withColumnsRenamed({"lang": "shard", "source": "slot"})
     assert assign_shards(docs.limit(0), 4).count() == 0
     assert assign_shards(docs, 4).first()["slot"] == 0
+
+
+def test_large_groups_of_equal_hash_are_dealt_apart(spark):
+    bundle = F.pmod(F.xxhash64(F.unhex(F.md5(F.col("id").cast("string").cast("binary")))), F.lit(BUNDLES))
+    first, second = (spark.range(5000).groupBy(bundle.alias("b")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+                     .where(F.size("ids") > 1).orderBy("b").first()["ids"][:2])
+    texts = [str(first)] * 150 + [str(second)] * 150 + [f"small {i}" for i in range(700)]
+    rows = assign_shards(documents(spark, texts), 4).collect()
+    sizes = [sum(r["size"] for r in rows if r["shard"] == i) for i in range(4)]
+    assert max(sizes) - min(sizes) <= max(r["size"] for r in rows)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_differencing_comes_close_to_the_best_division(seed):
+    draw = random.Random(seed)
+    sizes, shards = [draw.randint(1, 50) for _ in range(draw.randint(3, 8))], draw.choice((2, 3))
+
+    def largest(places):
+        return max(sum(s for s, place in zip(sizes, places, strict=True) if place == i) for i in range(shards))
+
+    best = min(map(largest, product(range(shards), repeat=len(sizes))))
+    assert best <= largest(balance(sizes, shards).tolist()) <= best * 7 / 6 + 1
