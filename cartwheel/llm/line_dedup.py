@@ -21,6 +21,10 @@ from cartwheel.functions.lineage import checkpoint, ensure_checkpoint_dir
 from cartwheel.llm.text import BLANKS, lower_ascii
 
 
+#: So many of the most frequent common lines are looked up without a shuffle (32 bytes each).
+FREQUENT = 10_000
+
+
 @dataclass
 class LineRuns:
     """Document counts per line key, as sorted Parquet runs under ``folder``.
@@ -49,8 +53,8 @@ class LineRuns:
             self._write(level, self._merged(full))
 
     def common_keys(self) -> DataFrame:
-        """Keys found in at least ``min_docs`` documents of all batches."""
-        return self._merged(self.runs).where(F.col("n_docs") >= self.min_docs).select("key", "keeper")
+        """Keys found in at least ``min_docs`` documents of all batches, with ``n_docs`` and ``keeper``."""
+        return self._merged(self.runs).where(F.col("n_docs") >= self.min_docs)
 
     def _read(self, runs: list[tuple[int, str]]) -> DataFrame:
         return reduce(DataFrame.union, [self.spark.read.schema("key binary, n_docs long, keeper long").parquet(path)
@@ -92,20 +96,36 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, kee
 
     store = LineRuns(spark, f"{ensure_checkpoint_dir(spark)}/line-runs-{uuid.uuid4().hex}", min_docs)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    # Spark compares every pair to find the distinct ones of binary values, but not of strings.
+    own_keys = F.array_distinct(F.array_compact(F.col("keys").cast("array<string>")))
     for batch in range(batches):
         store.add(keyed.where(part == batch)
-                  .select("doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("key")))
+                  .select("doc_id", F.explode(own_keys).alias("key")).withColumn("key", F.col("key").cast("binary")))
 
-    common = (keyed.select("doc_id", F.posexplode("keys").alias("pos", "key")).where(F.col("key").isNotNull())
-              .join(store.common_keys(), "key"))
+    held = keyed.select("doc_id", F.posexplode("keys").alias("pos", "key")).where(F.col("key").isNotNull())
+    common = _with_common(held, checkpoint(store.common_keys()))
     dropped = ((common.where(F.col("doc_id") != F.col("keeper")) if keep_one else common)
                .groupBy("doc_id").agg(F.collect_list("pos").alias("_dropped")))
-    lines, gone = _lines(F.col("text")), F.col("_dropped")
+    # Split once: an expression inside the function below would be evaluated for every line.
+    lines, gone = F.col("_lines"), F.col("_dropped")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     return (docs.drop("n_lines", "n_dropped").join(dropped, "doc_id", "left")
+            .withColumn("_lines", _lines(F.col("text")))
             .withColumns({
                 "n_lines": F.size(lines).cast("long"),
                 "n_dropped": F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long"),
                 "text": F.when(gone.isNull(), F.coalesce("text", F.lit("")))
                          .otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))})
-            .drop("_dropped"))
+            .drop("_dropped", "_lines"))
+
+
+def _with_common(held: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows of ``held`` whose ``key`` is common, with its ``keeper``.
+
+    A line that a large share of all documents holds would send all its rows to
+    one task, so the most frequent keys are broadcast and only the others' rows
+    are shuffled.
+    """
+    frequent = F.broadcast(common.orderBy(F.desc("n_docs"), "key").limit(FREQUENT).select("key", "keeper"))
+    others = common.select("key", "keeper").join(frequent, "key", "left_anti")
+    return held.join(frequent, "key").unionByName(held.join(frequent, "key", "left_anti").join(others, "key"))

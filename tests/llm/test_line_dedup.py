@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+import time
+from collections import Counter
+
+from cartwheel.llm import line_dedup
 from cartwheel.llm.line_dedup import drop_common_lines
 from tests.llm.helpers import documents
 
@@ -31,3 +36,26 @@ def test_empty_table_and_clashing_columns(spark):
     docs = documents(spark, ["a"]).withColumnsRenamed({"lang": "n_lines", "source": "key"})
     assert drop_common_lines(docs.limit(0)).count() == 0
     assert drop_common_lines(docs).first()["n_lines"] == 1
+
+
+def test_equals_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT", 3)
+    draw = random.Random(0)
+    texts = ["\n".join(draw.choice(["", " a", "A", "b\t", "C c", "d", "é", str(draw.random())])
+                       for _ in range(draw.randint(0, 8))) for _ in range(60)]
+    held = Counter(key for text in texts for key in {line.strip(" \t").lower() for line in text.split("\n")} if key)
+    expected = ["\n".join(line for line in text.split("\n") if held[line.strip(" \t").lower()] < 14) for text in texts]
+    assert len([n for n in held.values() if n >= 14]) > 3
+    kept = drop_common_lines(documents(spark, texts), min_docs=14).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == expected
+
+
+def test_time_grows_with_the_lines(spark):
+    def seconds(lines):
+        texts = ["common\n" + "\n".join(f"line {i} of {n}" for i in range(lines)) for n in range(2)]
+        start = time.monotonic()
+        assert {r["n_dropped"] for r in drop_common_lines(documents(spark, texts), min_docs=2).collect()} == {1}
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(60_000) < seconds(10) + 15
