@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 SOURCE_FILES = {
     "customers": ("customers",),
     "products": ("products",),
+    "date_dim": ("date_dim",),
     "shop_orders": ("shop_orders", "orders"),
     "order_items": ("order_items",),
 }
@@ -64,6 +65,8 @@ def _typed(name: str, dtype) -> tuple:
         value = parsing.parse_integer(raw, type_name)
     elif type_name == "date":
         value = parsing.parse_date(raw)
+    elif type_name == "boolean":
+        value = parsing.trimmed(raw).try_cast("boolean")
     elif type_name.startswith("decimal"):
         value = parsing.parse_amount(raw, dtype.precision, dtype.scale)
     else:

@@ -31,8 +31,10 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract by its header, every column as text.
 
     Only an empty field is NULL (no 'NA'-style tokens); doubled quotes escape.
+    Quoted fields may hold line breaks, so each file is read by one task: large
+    extracts should come as a folder of files.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
             .option("escape", '"').option("nullValue", None).option("emptyValue", "")
             .csv(path))
 

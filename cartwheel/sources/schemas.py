@@ -46,9 +46,23 @@ ORDER_ITEMS = T.StructType([
     T.StructField("discount_pct", T.DecimalType(5, 2)),
 ])
 
+DATE_DIM = T.StructType([
+    T.StructField("date_key", T.DateType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("month_name", T.StringType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("day_of_week", T.IntegerType()),
+    T.StructField("day_name", T.StringType()),
+    T.StructField("is_weekend", T.BooleanType()),
+])
+
+# Parents come before the tables that refer to them.
 BRONZE = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
+    "date_dim": DATE_DIM,
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
 }

@@ -16,6 +16,9 @@ query writes its complete result each batch.
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,7 @@ def read_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     """The extract folder as a stream of text rows, columns checked against
     the header by name."""
     reader = (spark.readStream.schema(schemas.ORDER_FEED).option("header", True)
-              .option("enforceSchema", False).option("escape", '"'))
+              .option("enforceSchema", False).option("escape", '"').option("multiLine", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(source_dir)
@@ -70,6 +73,20 @@ def decide_orders(versions: DataFrame, customers: DataFrame, stored_orders: Data
     return typed.withColumn("reason", reason).drop("_cust", "_stored", "_n")
 
 
+def _first_mark(stored_orders: DataFrame, path: str) -> date | None:
+    """The largest stored order date when this was first asked for ``path``."""
+    spark = stored_orders.sparkSession
+    try:
+        marks = spark.read.schema("mark date").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        marks = stored_orders.agg(F.max("order_date").alias("mark"))
+        marks.coalesce(1).write.parquet(path)
+        marks = spark.read.schema("mark date").parquet(path)
+    return marks.first()[0]
+
+
 def start_order_ingest(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                        stored_orders: DataFrame, customers: DataFrame, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -80,9 +97,10 @@ def start_order_ingest(spark: SparkSession, source_dir: str, output_dir: str, ch
     Quarantined: rows that fail parsing, lack customer_id or order_date, name
     an unknown customer, carry an order_id already stored, or share an
     order_id with a different row of the extract (all versions). Rows dated on
-    or before the stored orders' largest date at the start are dropped.
+    or before the stored orders' largest date at the first start are dropped;
+    a restart keeps to that date, whatever has been stored since.
     """
-    mark = stored_orders.agg(F.max("order_date")).first()[0]
+    mark = _first_mark(stored_orders, f"{output_dir}/mark")
     versions = order_versions(read_order_stream(spark, source_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -126,18 +144,19 @@ def start_orders_per_day(spark: SparkSession, source_dir: str, output_dir: str,
     status (as given) over rows that parse and carry a date.
 
     Ids are deduplicated per (date, status) in streaming state, so exact
-    repeats and replays count once; a late row updates its date's counts.
+    repeats and replays count once; a late row updates its date's counts. A date
+    and status whose rows have no id counts 0.
     """
     typed = typed_orders(read_order_stream(spark, source_dir, max_files_per_trigger)) \
         .filter(F.col(PARSES) & F.col("order_date").isNotNull())
     ids = typed.select("order_date", "order_status", F.lit("order").alias("kind"),
-                       F.col("order_id").alias("id")).filter(F.col("id").isNotNull())
+                       F.col("order_id").alias("id"))
     custs = typed.select("order_date", "order_status", F.lit("customer").alias("kind"),
-                         F.col("customer_id").alias("id")).filter(F.col("id").isNotNull())
+                         F.col("customer_id").alias("id"))
     distinct_ids = ids.unionByName(custs).dropDuplicates(["order_date", "order_status", "kind", "id"])
     counts = distinct_ids.groupBy("order_date", "order_status").agg(
-        F.count_if(F.col("kind") == "order").alias("orders"),
-        F.count_if(F.col("kind") == "customer").alias("customers"))
+        F.count_if((F.col("kind") == "order") & F.col("id").isNotNull()).alias("orders"),
+        F.count_if((F.col("kind") == "customer") & F.col("id").isNotNull()).alias("customers"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _replace(batch, output_dir)

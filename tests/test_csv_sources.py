@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, warehouse
+from cartwheel.plans.store import Store
 from cartwheel.sources import schemas
 from cartwheel.sources.csv import conform_to_schema, extract_sources, read_csv_table
 from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, shop
@@ -72,27 +73,27 @@ def test_bad_values_and_unknown_columns_fail(spark, tmp_path):
 
 def test_incremental_load_writes_3_then_4_then_0(spark, tmp_path):
     _, _, o, _ = shop(spark)
-    target = str(tmp_path / "orders")
-    assert loading.load_incremental(o.filter("order_id <= 3"), target, "order_date") == 3
+    store = Store(spark, str(tmp_path))
+    assert loading.load_incremental(store, "shop_orders", o.filter("order_id <= 3"), "order_date") == 3
     twice = o.unionByName(o)
-    assert loading.load_incremental(twice.dropDuplicates(), target, "order_date") == 4
-    assert loading.load_incremental(twice.dropDuplicates(), target, "order_date") == 0
+    assert loading.load_incremental(store, "shop_orders", twice.dropDuplicates(), "order_date") == 4
+    assert loading.load_incremental(store, "shop_orders", twice.dropDuplicates(), "order_date") == 0
 
 
 def test_incremental_load_drops_same_day_orders(spark, tmp_path):
     _, _, o, _ = shop(spark)
-    target = str(tmp_path / "orders")
-    assert loading.load_incremental(o.filter("order_id = 1"), target, "order_date") == 1
-    assert loading.load_incremental(o, target, "order_date") == 5
-    assert 2 not in {r["order_id"] for r in spark.read.parquet(target).collect()}
+    store = Store(spark, str(tmp_path))
+    assert loading.load_incremental(store, "shop_orders", o.filter("order_id = 1"), "order_date") == 1
+    assert loading.load_incremental(store, "shop_orders", o, "order_date") == 5
+    assert 2 not in {r["order_id"] for r in store.read("shop_orders").collect()}
 
 
 def test_full_refresh_with_no_rows_keeps_target(spark, tmp_path):
     c, _, _, _ = shop(spark)
-    target = str(tmp_path / "customers")
-    assert loading.load_full_refresh(c, target) == 5
-    assert loading.load_full_refresh(c.limit(0), target) == 0
-    assert spark.read.parquet(target).count() == 5
+    store = Store(spark, str(tmp_path))
+    assert loading.load_full_refresh(store, "customers", c) == 5
+    assert loading.load_full_refresh(store, "customers", c.limit(0)) == 0
+    assert store.read("customers").count() == 5
 
 
 def test_materialize_table_and_view(spark, tmp_path):
@@ -111,6 +112,6 @@ def test_refresh_from_csv_builds_calendar(spark, sources, tmp_path):
     report = {r["table_name"]: r["rows_written"] for r in
               warehouse.refresh_from_csv(spark, sources, root, "2024-06-30").collect()}
     assert report["shop_orders"] == 7 and report["order_items"] == 10
-    days = spark.read.parquet(os.path.join(root, "bronze", "date_dim"))
+    days = Store(spark, root).read("date_dim")
     assert days.count() == 145
     assert days.filter(F.col("date_key") == F.lit("2024-01-13").cast("date")).first()["day_name"] == "Saturday"

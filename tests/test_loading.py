@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, warehouse
+from cartwheel.plans.store import Store
 from cartwheel.sources import schemas
 from cartwheel.sources.export import export_reports, read_json_records
 from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, shop
@@ -19,72 +20,70 @@ def _feed_rows(rows):
 
 @pytest.fixture()
 def stored(spark, tmp_path):
-    """A warehouse folder holding orders 1-3 and their lines."""
+    """A store holding orders 1-3 and their lines."""
     c, p, o, i = shop(spark)
-    root = str(tmp_path / "wh")
-    o.filter("order_id <= 3").write.parquet(f"{root}/orders")
-    i.filter("order_id <= 3").write.parquet(f"{root}/items")
-    return root, c, p
+    store = Store(spark, str(tmp_path / "wh"))
+    store.publish({"shop_orders": store.stage("shop_orders", o.filter("order_id <= 3")),
+                   "order_items": store.stage("order_items", i.filter("order_id <= 3"))})
+    return store, c, p
 
 
 def test_order_load_appends_above_mark_then_nothing(spark, stored):
-    root, customers, _ = stored
+    store, customers, _ = stored
     # All seven orders offered twice: a mark load appends 4-7 once.
     feed = spark.createDataFrame(_feed_rows(ORDERS) * 2, schemas.ORDER_FEED)
-    first = loading.load_orders_incremental(spark, feed, customers, f"{root}/orders", f"{root}/q").first()
+    first = loading.load_orders_incremental(store, feed, customers).first()
     assert (first["rows_offered"], first["rows_quarantined"], first["rows_written"], first["outcome"]) == \
            (14, 0, 4, "loaded")
     assert first["rows_at_or_below_mark"] == 6
-    again = loading.load_orders_incremental(spark, feed, customers, f"{root}/orders", f"{root}/q").first()
+    again = loading.load_orders_incremental(store, feed, customers).first()
     assert again["rows_written"] == 0 and again["outcome"] == "loaded"
-    assert spark.read.parquet(f"{root}/orders").count() == 7
+    assert store.read("shop_orders").count() == 7
 
 
 def test_order_load_rejects_key_clash(spark, stored):
-    root, customers, _ = stored
+    store, customers, _ = stored
     rows = _feed_rows([(8, 1, "2024-07-01", "completed", "upi", "1.00"),
                        (8, 2, "2024-07-02", "completed", "upi", "1.00")])
     feed = spark.createDataFrame(rows, schemas.ORDER_FEED)
-    report = loading.load_orders_incremental(spark, feed, customers, f"{root}/orders", f"{root}/q").first()
+    report = loading.load_orders_incremental(store, feed, customers).first()
     assert report["outcome"] == "rejected" and report["rows_written"] == 0
-    assert spark.read.parquet(f"{root}/orders").count() == 3
+    assert store.read("shop_orders").count() == 3
 
 
 def test_order_load_quarantines_unknown_customer(spark, stored):
-    root, customers, _ = stored
+    store, customers, _ = stored
     feed = spark.createDataFrame(_feed_rows([(9, 99, "2024-07-01", "completed", "upi", "1.00")]),
                                  schemas.ORDER_FEED)
-    report = loading.load_orders_incremental(spark, feed, customers, f"{root}/orders", f"{root}/q").first()
+    report = loading.load_orders_incremental(store, feed, customers).first()
     assert report["rows_quarantined"] == 1 and report["rows_written"] == 0
-    assert [r["reason"] for r in spark.read.parquet(f"{root}/q").collect()] == ["unknown_customer"]
+    assert [r["reason"] for r in store.read("order_feed_quarantine").collect()] == ["unknown_customer"]
 
 
 def test_item_load_skips_stored_orders_and_assigns_ids(spark, stored):
-    root, customers, products = stored
+    store, customers, products = stored
     orders = spark.createDataFrame(_feed_rows(ORDERS), schemas.ORDER_FEED)
-    loading.load_orders_incremental(spark, orders, customers, f"{root}/orders", f"{root}/q")
+    loading.load_orders_incremental(store, orders, customers)
     rows = _feed_rows(ITEMS) + [(None, "5", "3", "1", "5.00", "0"), (None, "5", "3", "1", "5.00", "0")]
     feed = spark.createDataFrame(rows, schemas.ITEM_FEED)
-    args = (spark, feed, products, f"{root}/orders", f"{root}/items", f"{root}/qi")
+    args = (store, feed, products)
     report = loading.load_items_incremental(*args).first()
     assert (report["rows_offered"], report["rows_skipped"], report["rows_written"], report["outcome"]) == \
            (12, 5, 6, "loaded")
-    items = spark.read.parquet(f"{root}/items")
+    items = store.read("order_items")
     assert items.count() == 11 and items.select("order_item_id").distinct().count() == 11
     assert loading.load_items_incremental(*args).first()["rows_written"] == 0
 
 
 def test_catalog_refresh_rejects_and_keeps_target(spark, tmp_path):
     c, p, _, _ = shop(spark)
-    target = str(tmp_path / "customers")
-    ok = loading.catalog_full_refresh(spark, [loading.CatalogTable("customers", c, target)]).first()
+    store = Store(spark, str(tmp_path))
+    ok = loading.catalog_full_refresh(store, {"customers": c}).first()
     assert (ok["rows_written"], ok["outcome"]) == (5, "loaded")
     bad = c.unionByName(c.filter("customer_id = 1"))
-    report = loading.catalog_full_refresh(spark, [loading.CatalogTable("customers", bad, target),
-                                                  loading.CatalogTable("products", p.limit(0),
-                                                                       str(tmp_path / "p"))]).collect()
+    report = loading.catalog_full_refresh(store, {"customers": bad, "products": p.limit(0)}).collect()
     assert [(r["table_name"], r["outcome"]) for r in report] == [("customers", "rejected"), ("products", "empty")]
-    assert spark.read.parquet(target).count() == 5
+    assert store.read("customers").count() == 5
 
 
 def _extracts(spark):
@@ -99,7 +98,7 @@ def test_refresh_writes_nothing_on_constraint_violation(spark, tmp_path):
     root = str(tmp_path / "wh")
     with pytest.raises(warehouse.ConstraintViolation):
         warehouse.refresh_warehouse(spark, ex, root, "2024-06-30")
-    assert loading.read_stored(spark, f"{root}/bronze/customers", schemas.CUSTOMERS) is None
+    assert not (tmp_path / "wh").exists()
 
 
 def test_refresh_reports_rows_and_reruns_append_nothing(spark, tmp_path):
@@ -141,7 +140,7 @@ def test_customers_fixture_is_consistent():
     assert len(CUSTOMERS) == 5 and len(PRODUCTS) == 4
 
 
-def test_late_and_changed_orders_need_a_full_refresh(spark, tmp_path):
+def test_late_and_changed_orders_need_a_rebuild(spark, tmp_path):
     root = str(tmp_path / "wh")
     warehouse.refresh_warehouse(spark, _extracts(spark), root, "2024-06-30")
     day2 = _extracts(spark)
@@ -152,7 +151,7 @@ def test_late_and_changed_orders_need_a_full_refresh(spark, tmp_path):
     day2["order_items"] = day2["order_items"].unionByName(line)
     with pytest.raises(warehouse.ConstraintViolation) as failure:
         warehouse.refresh_warehouse(spark, day2, root, "2024-06-30")
-    assert failure.value.count == spark.read.parquet(failure.value.path).count() > 0
-    warehouse.refresh_warehouse(spark, day2, root, "2024-06-30", full_refresh=True)
-    stored = {r["order_id"]: r["order_status"] for r in spark.read.parquet(f"{root}/bronze/shop_orders").collect()}
+    assert failure.value.count == failure.value.violations.count() > 0
+    warehouse.rebuild_warehouse(spark, day2, root, "2024-06-30")
+    stored = {r["order_id"]: r["order_status"] for r in Store(spark, root).read("shop_orders").collect()}
     assert len(stored) == 8 and stored[4] == "returned"

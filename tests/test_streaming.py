@@ -53,3 +53,25 @@ def test_orders_per_day_counts_distinct_ids(spark, tmp_path):
     got = {(str(r["order_date"]), r["order_status"]): (r["orders"], r["customers"])
            for r in spark.read.parquet(out).collect()}
     assert got == {("2024-07-01", "completed"): (3, 2), ("2024-07-01", "pending"): (1, 0)}
+
+
+def test_groups_without_ids_count_zero_and_quotes_survive(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up extract lines; the second status holds a quote and a line break.
+    _write(src, "a.csv", [",,2024-07-01,odd,upi,1.00", '10,1,2024-07-01,"on ""hold""\nagain",upi,1.00'])
+    streaming.start_orders_per_day(spark, src, out, ckpt).awaitTermination()
+    assert sorted(tuple(r)[1:] for r in spark.read.parquet(out).collect()) == [
+        ("odd", 0, 0), ('on "hold"\nagain', 1, 1)]
+
+
+def test_a_restart_keeps_the_first_date_mark(spark, tmp_path):
+    c, _, o, _ = shop(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write(src, "a.csv", ["10,1,2024-07-01,completed,upi,1.00"])
+    streaming.start_order_ingest(spark, src, out, ckpt, o, c).awaitTermination()
+    # Made up for the test: a later order got stored while the stream was down.
+    later = o.unionByName(o.limit(1).selectExpr("99L order_id", "customer_id", "date'2024-08-01' order_date",
+                                                "order_status", "payment_method", "shipping_cost"))
+    _write(src, "b.csv", ["11,1,2024-07-02,completed,upi,1.00"])
+    streaming.start_order_ingest(spark, src, out, ckpt, later, c).awaitTermination()
+    assert sorted(r["order_id"] for r in streaming.ingested_orders(spark, out).collect()) == [10, 11]
