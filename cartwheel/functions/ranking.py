@@ -68,6 +68,21 @@ def with_ntile(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 4
     return positioned.withColumn(name, ntile_from_position(F.col("_cw_pos"), n, tiles)).drop("_cw_pos")
 
 
+def with_ntile_per_group(df: DataFrame, group: str, order: Sequence[Column], name: str, tiles: int = 4) -> DataFrame:
+    """Add ``name`` = NTILE(tiles) over ``order`` within each value of ``group``.
+
+    For few large groups, such as one for each month: their sizes are broadcast.
+    """
+    positioned, _ = with_positions(df, [F.col(group).asc(), *order], "_cw_pos")
+    groups = positioned.groupBy(group).agg(F.min("_cw_pos").alias("_cw_first"), F.count(F.lit(1)).alias("_cw_n"))
+    place = F.col("_cw_pos") - F.col("_cw_first")
+    big, extra = F.floor(F.col("_cw_n") / tiles), F.col("_cw_n") % tiles
+    cut = extra * (big + 1)
+    tile = F.when(place < cut, F.floor(place / (big + 1))).otherwise(
+        extra + F.floor((place - cut) / F.greatest(big, F.lit(1))))
+    return positioned.join(F.broadcast(groups), group).withColumn(name, (tile + 1).cast("int")).select(*df.columns, name)
+
+
 def with_group_rank(df: DataFrame, group: Sequence[str], value: str, tiebreak: str,
                     rank_name: str = "rank", smaller_name: str | None = None,
                     size_name: str | None = None) -> DataFrame:

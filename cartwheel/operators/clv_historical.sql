@@ -1,17 +1,9 @@
--- Historical lifetime value per buying customer; average order value to cents.
-WITH ov AS (
-  SELECT o.customer_id, o.order_id, o.order_date,
-         SUM(i.quantity * i.unit_price * (100 - i.discount_pct) * 0.01) AS order_value
-  FROM shop_orders o JOIN order_items i ON i.order_id = o.order_id
-  WHERE o.order_status = 'completed'
-  GROUP BY o.customer_id, o.order_id, o.order_date),
-c AS (
-  SELECT customer_id, SUM(order_value) AS total_revenue, COUNT(*) AS total_orders,
-         MAX(order_date) - MIN(order_date) AS span
-  FROM ov GROUP BY customer_id)
-SELECT customer_id, CAST(total_revenue AS DECIMAL(38,6)) AS total_revenue,
-       CAST(total_orders AS BIGINT) AS total_orders,
-       CAST(CAST((2 * CAST(total_revenue * 1000000 AS HUGEINT) * 100 + total_orders * 1000000)
-                 // (2 * total_orders * 1000000) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS avg_order_value,
-       CAST(span AS INTEGER) AS customer_lifespan_days
-FROM c
+-- What every buyer has spent so far, on average per sale, and over how many days.
+SELECT customer_id, sum(worth)::DECIMAL(38,6) AS total_revenue, count(*) AS total_orders,
+       ((2 * (sum(worth) * 1000000)::HUGEINT + count(*) * 10000) // (count(*) * 20000))::DECIMAL(30,0) * 0.01
+         AS avg_order_value,
+       datediff('day', min(order_date), max(order_date))::INTEGER AS customer_lifespan_days
+FROM shop_orders
+JOIN (SELECT order_id, sum(quantity * unit_price * (100 - discount_pct))::DECIMAL(30,4) * 0.01 AS worth
+      FROM order_items GROUP BY order_id) USING (order_id)
+WHERE order_status = 'completed' GROUP BY customer_id

@@ -1,19 +1,13 @@
--- Forward annual value: revenue x 365 / max(lifespan, 1), exact, then to cents.
-WITH ov AS (
-  SELECT o.customer_id, o.order_id, o.order_date,
-         SUM(i.quantity * i.unit_price * (100 - i.discount_pct) * 0.01) AS order_value
-  FROM shop_orders o JOIN order_items i ON i.order_id = o.order_id
-  WHERE o.order_status = 'completed'
-  GROUP BY o.customer_id, o.order_id, o.order_date),
-c AS (
-  SELECT customer_id, SUM(order_value) AS r, CAST(SUM(order_value) * 1000000 AS HUGEINT) AS u,
-         COUNT(*) AS n, GREATEST(MAX(order_date) - MIN(order_date), 1) AS l
-  FROM ov GROUP BY customer_id)
-SELECT customer_id, CAST(r AS DECIMAL(38,6)) AS total_revenue, CAST(n AS BIGINT) AS total_orders,
-       CAST(CAST((2 * u * 100 + n * 1000000) // (2 * n * 1000000) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
-         AS avg_order_value,
-       CAST(CAST((2 * CAST(n AS HUGEINT) * 365 * 100 + l) // (2 * l) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
-         AS purchase_freq_per_year,
-       CAST(CAST((2 * u * 365 * 100 + l * 1000000) // (2 * l * 1000000) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
-         AS predicted_annual_clv
-FROM c
+-- A year's worth of every buyer at their pace so far; a single day of sales counts as one day.
+WITH buyers AS (
+  SELECT customer_id, count(*) AS n, sum(worth)::DECIMAL(38,6) AS spent, (sum(worth) * 1000000)::HUGEINT AS micros,
+         greatest(1, datediff('day', min(order_date), max(order_date))) AS days
+  FROM shop_orders
+  JOIN (SELECT order_id, sum(quantity * unit_price * (100 - discount_pct))::DECIMAL(30,4) * 0.01 AS worth
+        FROM order_items GROUP BY order_id) USING (order_id)
+  WHERE order_status = 'completed' GROUP BY customer_id)
+SELECT customer_id, spent AS total_revenue, n AS total_orders,
+       ((2 * micros + n * 10000) // (n * 20000))::DECIMAL(30,0) * 0.01 AS avg_order_value,
+       ((2 * n * 36500 + days) // (2 * days))::DECIMAL(30,0) * 0.01 AS purchase_freq_per_year,
+       ((2 * micros * 365 + days * 10000) // (days * 20000))::DECIMAL(30,0) * 0.01 AS predicted_annual_clv
+FROM buyers

@@ -14,8 +14,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import DEFAULT_AS_OF
-from cartwheel.operators import (approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, gaps,
-                                 lines, marts, models, orders, profiles, quality, reports, revenue, rfm, staging)
+from cartwheel.operators import (active, approx, baskets, calendar, churn, clv, cohorts, dashboards, extracts, gaps,
+                                 history, lines, marts, models, orders, people, profiles, quality, recommendations,
+                                 reports, revenue, rfm, staging)
 from cartwheel.functions.lineage import checkpoint
 from cartwheel.sources import feeds
 from cartwheel.sources.tables import ShopTables, table_path
@@ -422,3 +423,26 @@ def fct_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def category_migration(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return lines.category_migration(t.orders, t.items, t.products)
+
+
+# People and their history -----------------------------------------------------------
+
+def customer_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    return people.customer_deduplication(dim_customers(spark, root))
+
+
+def customer_snapshots(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return history.customer_snapshots(fct_orders(spark, root), as_of)
+
+
+def rfm_segment_migration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return history.rfm_segment_migration(fct_orders(spark, root), as_of)
+
+
+def product_recommendations(spark: SparkSession, root: str, limit: int = 5, min_count: int = 3) -> DataFrame:
+    t = _t(spark, root)
+    return recommendations.product_recommendations(t.orders, t.items, t.products, limit, min_count)
+
+
+def rolling_active_customers(spark: SparkSession, root: str, windows=(7, 30, 90, 365)) -> DataFrame:
+    return active.rolling_active_customers(active.daily_buyers(_t(spark, root).orders), windows)
