@@ -55,6 +55,9 @@ def features(word: bytes) -> list[int]:
     return [crc32(word), *(crc32(word[:n] + b"-") for n in STEM_BYTES if n < len(word))]
 
 
+BLOCK_ROWS = 1000
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of an empty text, and what each feature adds."""
@@ -86,11 +89,15 @@ def _telling_features(ids: pd.Series, toxic: np.ndarray, most: int, false_share:
     ``false_share`` of the chosen ones are there by chance (Benjamini-Hochberg).
     Features that exactly the same texts hold come as one group.
     """
-    held = ids.str.len()
     marks = np.random.default_rng(1).integers(1 << 50, size=len(ids))  # their sum tells sets of texts apart
-    flat = pd.DataFrame({"feature": np.concatenate(ids.to_list() or [[]]).astype(np.int64),
-                         "toxic": np.repeat(toxic, held), "texts": np.repeat(marks, held)})
-    found = flat.groupby("feature").agg(size=("toxic", "size"), sum=("toxic", "sum"), texts=("texts", "sum"))
+    counts = []
+    for start in range(0, max(len(ids), 1), BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        held = ids.iloc[rows].str.len()
+        flat = pd.DataFrame({"feature": np.concatenate(ids.iloc[rows].to_list() or [[]]).astype(np.int64),
+                             "toxic": np.repeat(toxic[rows], held), "texts": np.repeat(marks[rows], held)})
+        counts.append(flat.groupby("feature").agg(size=("toxic", "size"), sum=("toxic", "sum"), texts=("texts", "sum")))
+    found = pd.concat(counts).groupby(level=0).sum()
     n, share = len(toxic), toxic.mean()
     expected = found["size"] * share
     spread = expected * (1 - share) * (1 - found["size"] / n) + 1e-9
@@ -135,27 +142,33 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     # One column of this height is penalised like a column of ones for each feature of the group.
     height = np.sqrt([len(group) for group in chosen])
 
-    present = np.zeros((len(sample), len(chosen) + 1))
-    present[:, -1] = 1
-    changes = np.zeros((len(chosen) + 1, len(chosen) + 1))
+    # Kept as one byte a mark and only made numbers in blocks of rows, to spare the driver's memory.
+    present = np.zeros((len(sample), len(chosen) + 1), bool)
+    present[:, -1] = True
+    penalty = np.zeros((len(chosen) + 1, len(chosen) + 1))
     for row, ids in zip(present, sample["ids"], strict=True):
-        places = [place[i] for i in ids if i in place]
-        row[places] = height[places]
+        row[[place[i] for i in ids if i in place]] = True
         for gone, come in _swaps({i for i in ids if i in terms}):
             places = [place[f] for f in (*gone, *come)]
             signs = np.array([-1] * len(gone) + [1] * len(come))
-            changes[np.ix_(places, places)] += np.outer(signs, signs)
+            penalty[np.ix_(places, places)] += np.outer(signs, signs)
+    penalty *= fairness / len(sample)
+    penalty[np.diag_indices_from(penalty)] += ridge * np.array([1.0] * len(chosen) + [1e-3])
 
     # A rare label weighs more than its share, so that it isn't explained away, but less than the
     # common one, which texts without any telling word then get.
     odds = np.sqrt(toxic.mean() / (1 - toxic.mean()))
     weight = np.where(toxic == 1, odds / toxic.sum(), 1 / (1 - toxic).sum()) / (1 + odds)
-    penalty = ridge * np.diag([1.0] * len(chosen) + [1e-3]) + fairness / len(sample) * changes
     w = np.zeros(len(chosen) + 1)
     for _ in range(60):  # Newton steps
-        p = 1 / (1 + np.exp(-np.clip(present @ w, -30, 30)))
-        slope = present.T @ (weight * (p - toxic)) + penalty @ w
-        curve = (present * (weight * p * (1 - p))[:, None]).T @ present + penalty
+        slope, curve = penalty @ w, penalty.copy()
+        for start in range(0, len(sample), BLOCK_ROWS):
+            rows = slice(start, start + BLOCK_ROWS)
+            block = present[rows] * np.append(height, 1.0)
+            p = 1 / (1 + np.exp(-np.clip(block @ w, -30, 30)))
+            slope += block.T @ (weight[rows] * (p - toxic[rows]))
+            block *= np.sqrt(weight[rows] * p * (1 - p))[:, None]
+            curve += block.T @ block
         step = np.linalg.solve(curve, slope)
         w -= step / max(1.0, np.abs(step).max() / 3)
         if np.abs(step).max() < 1e-4:
