@@ -5,9 +5,12 @@ A basket is the set of distinct products on one order's lines, whatever the
 order's status. Co-occurrence counting is an equi-join of basket rows on
 order_id with an ordering residual (a < b), so each unordered pair is counted
 once per basket. Products seen in fewer baskets than the threshold cannot be in
-a qualifying pair and are dropped before pairing (lossless pruning). Adaptive
-execution splits a very large basket between tasks, and pair counts are
-combined map-side before the shuffle.
+a qualifying pair and are dropped before pairing (lossless pruning). Pair counts
+are combined map-side before the shuffle.
+
+A basket of n products has n squared pairs. Very large baskets are few, so most
+of their products are in exactly the same ones. These are counted by such groups
+of products, and only pairs that reach the threshold are written out.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from cartwheel.functions.lineage import checkpoint
 from cartwheel.functions.money import as_count, rounded_ratio, with_integer_ratio
 
 
+#: Baskets of more products than this are counted by groups of products.
+LARGE_BASKET = 1000
+
+
 def baskets(items: DataFrame, item: str = "product_id") -> DataFrame:
     """Distinct (order_id, item) rows; NULLs carry no basket or item."""
     return items.select("order_id", item).filter(F.col("order_id").isNotNull() & F.col(item).isNotNull()) \
@@ -51,14 +58,47 @@ def pair_counts(basket_rows: DataFrame, item: str = "product_id", min_count: int
     """(item_a, item_b, count) over baskets with item_a < item_b, keeping
     counts >= min_count. ``basket_rows`` should come from ``frequent_baskets``
     with the same ``min_count``."""
-    a, b = basket_rows.alias("a"), basket_rows.alias("b")
-    pairs = a.join(b, F.col("a.order_id") == F.col("b.order_id")) \
-        .filter(F.col(f"a.{item}") < F.col(f"b.{item}")) \
-        .select(F.col(f"a.{item}").alias("item_a"), F.col(f"b.{item}").alias("item_b"))
-    counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("count"))
+    rows = basket_rows.select("order_id", F.col(item).alias("item"))
+    large = checkpoint(rows.groupBy("order_id").count().filter(F.col("count") > LARGE_BASKET).select("order_id"))
+    if large.isEmpty():
+        counted = _plain_pairs(rows)
+    else:
+        counted = _with_large_baskets(_plain_pairs(rows.join(large, "order_id", "left_anti")),
+                                      rows.join(large, "order_id", "left_semi"), min_count)
     return counted.filter(F.col("count") >= min_count) if min_count > 1 else counted
 
 
+def _plain_pairs(rows: DataFrame) -> DataFrame:
+    a, b = rows.alias("a"), rows.alias("b")
+    pairs = a.join(b, F.col("a.order_id") == F.col("b.order_id")).filter(F.col("a.item") < F.col("b.item"))
+    return pairs.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
+        F.count(F.lit(1)).alias("count"))
+
+
+def _with_large_baskets(pairs: DataFrame, large: DataFrame, min_count: int) -> DataFrame:
+    """Add what the rows of large baskets contribute to the pairs of the others.
+
+    Items with the same list of large baskets form a group. Pairs found only in
+    large baskets are written out where their groups share ``min_count`` of them.
+    """
+    pairs = checkpoint(pairs)
+    held = checkpoint(large.groupBy("item").agg(F.sort_array(F.collect_list("order_id")).alias("held")))
+    shared = F.coalesce(F.size(F.array_intersect("held_a", "held_b")), F.lit(0))
+    seen = (pairs.join(held.select(F.col("item").alias("item_a"), F.col("held").alias("held_a")), "item_a", "left")
+            .join(held.select(F.col("item").alias("item_b"), F.col("held").alias("held_b")), "item_b", "left")
+            .select("item_a", "item_b", (F.col("count") + F.when(F.col("held_a").isNotNull() & F.col("held_b").isNotNull(),
+                                                                 shared).otherwise(0)).alias("count")))
+    groups = held.select("held").distinct().select("held", F.explode("held").alias("order_id"))
+    together = (groups.withColumnRenamed("held", "held_a").join(groups.withColumnRenamed("held", "held_b"), "order_id")
+                .groupBy("held_a", "held_b").agg(F.count(F.lit(1)).alias("count"))
+                .filter(F.col("count") >= min_count))
+    only = (together.join(held.select(F.col("item").alias("item_a"), F.col("held").alias("held_a")), "held_a")
+            .join(held.select(F.col("item").alias("item_b"), F.col("held").alias("held_b")), "held_b")
+            .filter(F.col("item_a") < F.col("item_b")).select("item_a", "item_b", "count")
+            .join(pairs, ["item_a", "item_b"], "left_anti"))
+    return seen.unionByName(only)
+
+
 def product_pairs(items: DataFrame, min_count: int = 3, limit: int = 50) -> DataFrame:
     """The ``limit`` product pairs bought together in the most baskets, among
     pairs seen in at least ``min_count``; ties by product ids."""
