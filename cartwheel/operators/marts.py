@@ -88,12 +88,16 @@ def dim_products(products: DataFrame, orders: DataFrame, items: DataFrame) -> Da
 def customer_rfm(fct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """RFM scores over completed order facts (rounded lines, item-less orders
     count)."""
-    values = completed_facts(fct).groupBy("customer_id").agg(
+    return score_rfm(customer_rfm_values(fct, as_of))
+
+
+def customer_rfm_values(fct: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The values that ``customer_rfm`` scores."""
+    return completed_facts(fct).groupBy("customer_id").agg(
         days_between(as_date(as_of), F.max("order_date")).alias("recency_days"),
         F.count("order_id").alias("frequency"),
         F.sum("order_revenue").cast(CENTS_SUM).alias("monetary"),
     )
-    return score_rfm(values)
 
 
 def customer_clv(fct: DataFrame) -> DataFrame:

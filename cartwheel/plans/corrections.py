@@ -47,6 +47,14 @@ def _new_lines(lines: DataFrame, merged: DataFrame, stored: DataFrame, near: Dat
 
 
 def merge_corrections(store: Store, order_feed: DataFrame, item_feed: DataFrame) -> DataFrame:
+    """Publish what ``stage_corrections`` writes and return its report."""
+    staged, report = stage_corrections(store, order_feed, item_feed)
+    store.publish(staged)
+    return report
+
+
+def stage_corrections(store: Store, order_feed: DataFrame,
+                      item_feed: DataFrame) -> tuple[dict[str, Files], DataFrame]:
     """Merge a raw extract into ``shop_orders`` and ``order_items``, whatever its dates.
 
     A stored order takes all values of the extract, nulls included; an unknown
@@ -56,10 +64,10 @@ def merge_corrections(store: Store, order_feed: DataFrame, item_feed: DataFrame)
     comes with different values, go to the quarantine tables with their reason.
 
     Only blocks of the order table that hold changed orders are rewritten; new
-    orders and lines are added beside them. Both tables change in one step, so a
-    stopped merge can simply run again.
+    orders and lines are added beside them. A merge that stops before the files
+    are published can simply run again.
 
-    Returns a row per order that was added, changed or given lines:
+    Returns the changed tables and a report with a row per order that was added, changed or given lines:
     ``change`` ('changed' if it was stored, else 'late' if dated no later than
     the latest stored order, else 'new'), its totals after the merge and its
     ``previous_status``. Merging the same extract again returns no row.
@@ -98,8 +106,7 @@ def merge_corrections(store: Store, order_feed: DataFrame, item_feed: DataFrame)
     if not lines.isEmpty():
         changed["order_items"] = appended(store, "order_items", store.stage("order_items", lines))
     changed["shop_orders"] = _with_orders(store, tables["shop_orders"], compared.filter("_differs"))
-    store.publish(changed)
-    return report
+    return changed, report
 
 
 def _with_orders(store: Store, files: Files, rows: DataFrame) -> Files:

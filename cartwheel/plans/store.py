@@ -6,7 +6,7 @@ list with the highest version. That file appears in one step, so a job that
 stops at any point leaves the tables as they were, and running it again starts
 from there. Folders that no list names stay behind and do no harm.
 
-Orders and order lines are stored in blocks of ``ORDERS_PER_BLOCK`` order ids.
+Orders, their lines and facts are stored in blocks of ``ORDERS_PER_BLOCK`` order ids.
 A correction then rewrites only the blocks that hold changed orders.
 
 One job at a time may write to a store. Readers need no care.
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 ORDERS_PER_BLOCK = 1_000_000
 BLOCK = "order_block"
+IN_BLOCKS = ("shop_orders", "order_items", "fct_orders")
 
 LISTING = "version long, table_name string, schema string, paths array<string>"
 
@@ -91,10 +92,10 @@ class Store:
     def stage(self, name: str, rows: DataFrame) -> Files:
         """Write ``rows`` to a new folder of the table without publishing it.
 
-        Orders and order lines are stored in blocks.
+        Orders, order lines and the order fact are stored in blocks.
         """
         folder, schema = f"{name}/{uuid.uuid4().hex}", rows.schema.json()
-        if name not in ("shop_orders", "order_items"):
+        if name not in IN_BLOCKS:
             rows.write.parquet(f"{self.root}/{folder}")
             return Files(schema, [folder])
         (rows.withColumn(BLOCK, block_of(F.col("order_id"))).hint("rebalance", BLOCK)

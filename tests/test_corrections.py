@@ -6,11 +6,12 @@ from decimal import Decimal as D
 
 import pytest
 
-from cartwheel.plans import store as stores
+from cartwheel.plans import store as stores, warehouse
 from cartwheel.plans.corrections import merge_corrections
+from cartwheel.plans.gold import merge_into_gold
 from cartwheel.plans.store import Store
 from cartwheel.sources import schemas
-from tests.fixtures import ITEMS, ORDERS, shop
+from tests.fixtures import AS_OF, ITEMS, ORDERS, shop
 
 
 def _text(rows):
@@ -77,3 +78,24 @@ def test_empty_extract_changes_nothing(spark, store):
     assert merge_corrections(store, spark.createDataFrame([], schemas.ORDER_FEED),
                              spark.createDataFrame([], schemas.ITEM_FEED)).count() == 0
     assert store.tables()["shop_orders"] == before
+
+
+def test_gold_follows_the_merge(spark, store):
+    bronze = {name: store.read(name) for name in ("customers", "products", "shop_orders", "order_items")}
+    store.publish(warehouse.stage_gold(store, bronze, AS_OF))
+    feeds = (spark.createDataFrame(ORDER_FEED, schemas.ORDER_FEED), spark.createDataFrame(ITEM_FEED, schemas.ITEM_FEED))
+    before = {name: store.read(name).collect() for name in warehouse.GOLD_MARTS}
+    changes = {(r["table_name"], r["row_id"]): (r["change"], r["changed_columns"])
+               for r in merge_into_gold(store, *feeds, AS_OF).collect()}
+
+    bronze = {name: store.read(name) for name in bronze}
+    rebuilt = warehouse.stage_gold(store, bronze, AS_OF)
+    for name in warehouse.GOLD_MARTS:
+        after = {r[0]: r for r in store.open(rebuilt[name]).collect()}
+        assert {r[0]: r for r in store.read(name).collect()} == after
+        old = {r[0]: r for r in before[name]}
+        differ = {key for key in old.keys() | after.keys() if old.get(key) != after.get(key)}
+        assert {key for table, key in changes if table == name} == differ
+    assert changes["customer_clv", 2] == ("removed", []) and changes["fct_orders", 20] == ("added", [])
+    assert changes["fct_orders", 5] == ("changed", ["order_revenue", "order_total", "total_units"])
+    assert merge_into_gold(store, *feeds, AS_OF).count() == 0
