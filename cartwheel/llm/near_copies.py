@@ -11,7 +11,7 @@ everywhere then hardly ever make candidates.
 
 Documents are wanted by group, so a large group isn't expanded into all its
 pairs. In each list of documents that share a prefix n-gram, all are first
-compared with the smallest id. What hangs together after that needs no further
+compared with the least changed one. What hangs together after that needs no further
 look; only documents still apart from the list's first are compared with the
 other members. So every pair that could join two groups is tested.
 
@@ -219,11 +219,14 @@ def _linkable(rows: DataFrame, percent: int) -> DataFrame:
 def shared_lists(firsts: DataFrame, percent: int) -> DataFrame:
     """Who shares a prefix n-gram with whom: ``shingle``, ``doc_id``, ``n``, ``at`` and the list's ``head``.
 
-    The head is the smallest id that could link with a set of its size or
-    larger there. It has no row of its own, so an n-gram of one set has none.
+    The head is a set that could link with one of its size or larger there, the
+    one with the fewest rarer n-grams. Each changed word of a copy makes some, so
+    this is the least changed copy, which the others resemble most. It has no row
+    of its own, so an n-gram of one set has none.
     """
     listed = firsts.select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    heads = _linkable(listed, percent).groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at")).alias("head"))
+    heads = _linkable(listed, percent).groupBy("shingle").agg(
+        F.min_by(F.struct("doc_id", "n", "at"), F.struct("at", "doc_id")).alias("head"))
     return listed.join(heads, "shingle").where(F.col("doc_id") != F.col("head.doc_id"))
 
 
@@ -249,7 +252,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         return F.least(size_a - F.col(f"{a}at"), size_b - F.col(f"{b}at")) >= _needed(size_a, size_b, percent)
 
     pairs = shared.where(possible("", "head.")).select(
-        F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+        F.least("head.doc_id", "doc_id").alias("a"), F.greatest("head.doc_id", "doc_id").alias("b")).distinct()
     links = checkpoint(_verified(pairs, firsts, docs, words, percent))
     roots = connected_components(links)
 
