@@ -17,6 +17,11 @@ other members. So every pair that could join two groups is tested.
 
 Of two sets that link, the smaller one has the first n-gram they share within
 an even shorter prefix. Lists in which no document has it there are left out.
+
+Edited copies of one text share lists without being similar enough. Each set
+therefore has a small bitmap in which every n-gram flips one bit. Two bitmaps
+differ in no more bits than their sets differ in n-grams, so most such pairs
+end at this comparison and none that links is lost.
 """
 
 from __future__ import annotations
@@ -42,6 +47,9 @@ MOST_COMMON = 1 << 18
 #: times its length is compared: the more, the more n-grams two similar sets must share there.
 OTHER_ORDERS = (2, 1)
 
+#: Bits of the map that bounds how much two sets differ, a multiple of 64.
+PARITY = 256
+
 #: Bits of the map that marks documents whose whole sets are wanted.
 MARKS = 1 << 27
 
@@ -130,6 +138,8 @@ def prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, coun
 
     ``prefix`` has whole shingles. ``others`` has the distinct 16-bit ends of
     the first ones under each other order, enough to count what two sets share.
+    ``parity`` tells for each of ``PARITY`` classes whether the set has an odd
+    number of shingles there.
     """
     shared = docs.sparkSession.sparkContext.broadcast((common, counts))
 
@@ -151,13 +161,15 @@ def prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, coun
                 for i, times in enumerate((1, *OTHER_ORDERS)):
                     key = (rank << np.uint64(58)) | (_mix(own ^ np.uint64(i * _BASE % (1 << 64))) >> np.uint64(6))
                     orders.append(own[np.argsort(key)[:times * length]].view(np.int64))
-                rows.append((doc_id, len(own), _digest(own), orders[0], [np.unique(o.astype(np.int16)) for o in orders[1:]]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "others"])
+                odd = np.bincount((own % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) % 2 == 1
+                rows.append((doc_id, len(own), _digest(own), orders[0],
+                             [np.unique(o.astype(np.int16)) for o in orders[1:]], np.packbits(odd).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "others", "parity"])
 
     found = docs.select("doc_id", "text").mapInPandas(
-        first, "doc_id long, n long, digest binary, prefix array<long>, others array<array<smallint>>")
-    return found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "n", "prefix", "others"), "doc_id").alias("first")
-                                       ).select("first.*")
+        first, "doc_id long, n long, digest binary, prefix array<long>, others array<array<smallint>>, parity array<long>")
+    row = F.struct("doc_id", "n", "prefix", "others", "parity")
+    return found.groupBy("digest").agg(F.min_by(row, "doc_id").alias("first")).select("first.*")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -261,15 +273,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         return rows.join(found, column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
 
     members = rooted(shared.withColumn("head_id", F.col("head.doc_id")).drop("head"), "doc_id", "root")
-    members = checkpoint(rooted(members, "head_id", "head_root").drop("head_id"))
+    members = rooted(members, "head_id", "head_root").drop("head_id")
+    members = checkpoint(members.join(firsts.select("doc_id", "parity"), "doc_id"))
     apart = members.where(F.col("root") != F.col("head_root"))
 
     def across(smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """Pairs of different groups whose smaller set comes from the first table."""
         smaller = _linkable(smaller, percent).select(
-            "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "at", "root")])
+            "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "at", "root", "parity")])
+        both = F.col("x_n") + F.col("n")
+        differing = sum(F.bit_count(F.col("x_parity")[i].bitwiseXOR(F.col("parity")[i])) for i in range(PARITY // 64))
         return (smaller.join(larger, "shingle")
-                .where((F.col("x_n") <= F.col("n")) & (F.col("x_root") != F.col("root")) & possible("x_", ""))
+                .where((F.col("x_n") <= F.col("n")) & (F.col("x_root") != F.col("root")) & possible("x_", "")
+                       & (differing <= both - 2 * _needed(F.col("x_n"), F.col("n"), percent)))
                 .select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")))
 
     pairs = across(apart, members).unionByName(across(members, apart)).distinct()

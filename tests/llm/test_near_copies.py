@@ -40,6 +40,21 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in got] == brute_force(texts, words, percent)
 
 
+def test_edited_copies_of_one_text_equal_brute_force(spark):
+    # Made-up text: each copy is close to the original, which comes last, but not always to another copy.
+    rng = random.Random(9)
+    original = [f"w{i}" for i in range(90)]
+    texts = []
+    for _ in range(60):
+        copy = list(original)
+        for _ in range(rng.randrange(1, 6)):
+            copy[rng.randrange(90)] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    for found in (texts, [*texts, " ".join(original)]):
+        got = near_copies(documents(spark, found)).orderBy("doc_id").collect()
+        assert [(r["n_shingles"], r["component_id"]) for r in got] == brute_force(found, 5, 80)
+
+
 def test_lists_without_a_possible_link_are_left_out(spark):
     # Sets of 20 with 80 %: prefixes of 5 n-grams, of which the first 3 can start a link of equal sets.
     firsts = spark.createDataFrame([(0, 20, [1, 2, 3, 4, 5]), (1, 20, [6, 7, 1, 8, 5]), (2, 20, [9, 10, 11, 12, 5]),
