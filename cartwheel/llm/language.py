@@ -145,17 +145,16 @@ def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
                           "_size": F.col("_found.size")}).drop("_found"))
 
 
-def lowest_scores(labelled: DataFrame, model: LanguageModel, per_language: int = 3000) -> dict[tuple[str, int], float]:
+def lowest_scores(labelled: DataFrame, model: LanguageModel) -> dict[tuple[str, int], float]:
     """The score that a text of each language and size must reach to be in that language.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang`` of documents that the
-    model didn't learn from; about ``per_language`` of each language are read.
-    The limit is half their median score, which other languages rarely reach,
-    but never above what 999 of 1,000 of them reach.
+    ``labelled`` has ``text`` and ``lang`` of documents that the model didn't
+    learn from; all of them count. The limit is half their median score, which
+    other languages rarely reach, but never above what 999 of 1,000 of them reach.
     """
-    sample = sample_per_label(labelled.select("doc_id", "lang", "text"), "lang", "doc_id", per_language)
+    texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
     return {(r["lang"], r["_size"]): min(r["reached"][0], r["reached"][1] / 2)
-            for r in _reached_scores(_identified(sample, model)).collect() if r["reached"]}
+            for r in _reached_scores(_identified(texts, model)).collect() if r["reached"]}
 
 
 def _reached_scores(found: DataFrame) -> DataFrame:

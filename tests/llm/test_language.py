@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.jobs import document_languages
 from cartwheel.llm.language import (_identified, _reached_scores, fit_language_model, identify_languages,
-                                    in_known_language)
+                                    in_known_language, lowest_scores)
 from tests.llm.helpers import documents
 
 
@@ -51,3 +51,11 @@ def test_each_text_is_scored_once(spark):
     docs = documents(spark, ["the cat and the dog"])
     plan = _reached_scores(_identified(docs, fit_language_model(docs)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_every_labelled_document_counts_for_the_limits(spark):
+    words = "the cat and a dog walk over their bridge while some quick brown foxes jump under frozen lazy rivers".split()
+    docs = documents(spark, ["the cat"] * 9000 + [" ".join(words[:n]) for n in range(1, len(words) + 1)])
+    model = fit_language_model(docs.where("doc_id >= 9000"))
+    sizes = {r["_size"] for r in _identified(docs, model).select("_size").distinct().collect()}
+    assert len(sizes) > 4 and {size for _, size in lowest_scores(docs, model)} == sizes
