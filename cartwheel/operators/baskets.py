@@ -21,7 +21,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.lineage import checkpoint
+from cartwheel.functions.lineage import checkpoint, stored
 from cartwheel.functions.money import as_count, rounded_ratio, with_integer_ratio
 
 
@@ -43,15 +43,18 @@ def item_support(basket_rows: DataFrame, item: str = "product_id") -> DataFrame:
 def frequent_baskets(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1,
                      catalogue: DataFrame | None = None) -> DataFrame:
     """Basket rows of items found in at least ``min_count`` baskets, and in
-    ``catalogue`` if given, checkpointed: they feed both sides of the pair self-join and the item
-    supports, so the scan, deduplication and pruning run once. Pruning is
-    lossless for pairs and keeps the support of every remaining item."""
+    ``catalogue`` if given. The deduplicated rows are stored once, because they feed both
+    sides of the pair self-join and the item supports. Pruning is lossless for
+    pairs and keeps the support of every remaining item. The items to leave out
+    are mostly few, so removing them moves no basket rows."""
+    rows = stored(basket_rows)
     if min_count > 1 or catalogue is not None:
-        frequent = item_support(basket_rows, item).filter(F.col("baskets") >= min_count).select(item)
+        support = item_support(rows, item)
+        rare = support.filter(F.col("baskets") < min_count).select(item)
         if catalogue is not None:  # joined to one row per item, so a popular one is no hot key
-            frequent = frequent.join(catalogue.select(item), item, "left_semi")
-        basket_rows = basket_rows.join(frequent, item, "left_semi")
-    return checkpoint(basket_rows)
+            rare = rare.unionByName(support.select(item).join(catalogue.select(item), item, "left_anti")).distinct()
+        rows = rows.join(stored(rare), item, "left_anti")
+    return rows
 
 
 def pair_counts(basket_rows: DataFrame, item: str = "product_id", min_count: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.lineage import checkpoint
+from cartwheel.functions.lineage import stored
 from cartwheel.functions.money import as_count, rounded_ratio
 from cartwheel.operators.baskets import baskets, frequent_baskets, item_support, pair_counts
 from cartwheel.operators.orders import completed_orders
@@ -38,30 +38,45 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     latest completed order with lines. Products that they have already bought
     are left out.
 
-    A buyer who owns n products finds their best ones among the first
-    ``limit`` + n candidates of each product. The candidates are kept in pages
-    of 1, 2, 4, ... places and each buyer only joins the pages they need, so a
-    popular product's long list isn't copied to all of its buyers.
+    A buyer's best candidates are among the first ``limit`` of each product that
+    they don't own. Few buyers own many of a product's first candidates, so only
+    these go on in its list, at most to place ``limit`` + n if they own n
+    products. The lists are kept in pages of 1, 2, 4, ... places, so a popular
+    product's long one isn't copied to all of its buyers.
     """
     done = completed_orders(orders).select("customer_id", "order_id", "order_date")
-    bought = items.select("order_id", "product_id").distinct().join(done, "order_id")
-    owned = checkpoint(bought.select("customer_id", "product_id").distinct())
-    latest = bought.groupBy("customer_id").agg(F.max(F.struct("order_date", "order_id"))["order_id"].alias("order_id"))
-    recent = bought.join(latest, ["customer_id", "order_id"], "left_semi") \
-        .select("customer_id", F.col("product_id").alias("because_of"))
+    bought = stored(items.select("order_id", "product_id").join(done, "order_id").groupBy("customer_id", "product_id")
+                    .agg(F.max(F.struct("order_date", "order_id")).alias("last")))
+    owned = bought.select("customer_id", "product_id")
+    # Products of the latest order are those last bought in it.
+    latest = bought.groupBy("customer_id").agg(F.max("last")["order_id"].alias("order_id"),
+                                               (F.count(F.lit(1)) + limit).alias("_needed"))
+    recent = stored(bought.select("customer_id", F.col("product_id").alias("because_of"), F.col("last.order_id"))
+                    .join(latest, ["customer_id", "order_id"]).drop("order_id"))
 
     def page(place):
         return F.floor(F.log2(place)).cast("int")
 
-    needed = owned.groupBy("customer_id").agg((F.count(F.lit(1)) + limit).alias("_needed"))
-    wanted = recent.join(needed, "customer_id").withColumn(
-        "_page", F.explode(F.sequence(F.lit(0), page(F.col("_needed"))))).drop("_needed")
-    scores = product_confidence(items, products, min_count).withColumn("_page", page(F.col("place"))).select(
-        "because_of", "_page", F.col("candidate").alias("product_id"),
-        (as_count("both") / as_count("alone")).alias("_exact"), "both", "alone")
-    best = (wanted.join(scores, ["because_of", "_page"]).groupBy("customer_id", "product_id")
-            .agg(F.max(F.struct("_exact", -F.col("because_of"), "both", "alone")).alias("_best"))
-            .join(owned, ["customer_id", "product_id"], "left_anti"))
+    scores = stored(product_confidence(items, products, min_count).withColumn("_page", page(F.col("place"))).select(
+        "because_of", "_page", F.col("candidate").alias("product_id"), "both", "alone"))
+    first = page(F.lit(limit))
+
+    def not_owned(wanted: DataFrame, candidates: DataFrame, on: list[str]) -> DataFrame:
+        return (wanted.join(candidates, on).select("customer_id", "product_id", "because_of", "both", "alone")
+                .join(owned, ["customer_id", "product_id"], "left_anti"))
+
+    near = stored(not_owned(recent.drop("_needed"), scores.where(F.col("_page") <= first), ["because_of"]))
+    longer = scores.where(F.col("_page") == first + 1).select("because_of").distinct()
+    enough = near.groupBy("customer_id", "because_of").count().where(F.col("count") >= limit)
+    further = (recent.join(longer, "because_of", "left_semi").join(enough, ["customer_id", "because_of"], "left_anti")
+               .where(page(F.col("_needed")) > first)
+               .withColumn("_page", F.explode(F.sequence(first + 1, page(F.col("_needed"))))).drop("_needed"))
+    found = near.unionByName(not_owned(further, scores, ["because_of", "_page"]))
+
+    exact = as_count("both") / as_count("alone")
+    # Dealt by customer once, for the grouping and the ranks.
+    best = found.repartition("customer_id").groupBy("customer_id", "product_id").agg(
+        F.max(F.struct(exact.alias("_exact"), -F.col("because_of"), "both", "alone")).alias("_best"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("_best._exact"), "product_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= limit).select(
         "customer_id", "rank", "product_id", (-F.col("_best.col2")).alias("because_of"),

@@ -64,3 +64,24 @@ def test_recommendations_need_a_shared_basket(spark):
     got = recommendations.product_recommendations(orders.unionByName(only_pan), items.unionByName(line), products,
                                                   min_count=2).collect()
     assert [tuple(r) for r in got] == [(5, 1, 1, 2, 0.6)]
+
+
+def test_recommendations_go_on_after_products_that_the_buyer_owns(spark):
+    # Product 1 is bought with 2 in nine orders, with 3 in eight, ... and with 9 in two. Buyer 1 has 2 to 8.
+    baskets = [(10 * p + i, 100 + p, (1, p)) for p in range(2, 10) for i in range(11 - p)]
+    baskets += [(500 + p, 1, (p,)) for p in range(2, 9)] + [(600, 1, (1,))]
+    day = d("2024-01-01")
+    orders = spark.createDataFrame([(o, c, day, "completed") for o, c, _ in baskets],
+                                   "order_id long, customer_id long, order_date date, order_status string")
+    items = spark.createDataFrame([(o, p) for o, _, held in baskets for p in held], "order_id long, product_id long")
+    products = spark.createDataFrame([(p,) for p in range(1, 10)], "product_id long")
+    for limit in (1, 2, 5):
+        got = recommendations.product_recommendations(orders, items, products, limit, min_count=2)
+        assert [tuple(r) for r in got.filter("customer_id = 1").collect()] == [(1, 1, 9, 1, 0.0444)]
+
+
+def test_recommendations_keep_what_they_need_of_the_order_lines(spark, tmp_path):
+    _, products, orders, items = shop(spark)
+    items.write.parquet(f"{tmp_path}/lines")
+    got = recommendations.product_recommendations(orders, spark.read.parquet(f"{tmp_path}/lines"), products)
+    assert got.inputFiles() and not [f for f in got.inputFiles() if "/lines/" in f]  # else all are shuffled again
