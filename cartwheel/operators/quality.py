@@ -8,13 +8,14 @@ relationships are left-anti joins on pre-deduplicated keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.lineage import stored
 from cartwheel.sources import schemas
 from cartwheel.sources.feeds import ITEM_FIELDS, PARSES, typed_items
 
@@ -60,6 +61,46 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str) ->
     return counts.join(keys, F.col(column) == F.col("_cw_key"), "left_anti")
 
 
+def _key_groups(df: DataFrame, column: str) -> DataFrame:
+    """One row per 64 neighbouring integer keys: how many rows have one of
+    them, and a bit for each key found."""
+    key = F.col(column).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))
+    return df.filter(key.isNotNull()).groupBy(F.shiftright(key, 6).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(bit).alias("_found"))
+
+
+def suspicious_keys(tables: Mapping[str, DataFrame], unique: Iterable[tuple[str, str]],
+                    references: Iterable[tuple[str, str, str, str]]) -> Callable[[str, str], DataFrame]:
+    """Narrow integer key columns to the values that exact checks must look at.
+
+    Nearly all keys are in order, and counting each of them moves every row.
+    Here 64 neighbouring keys take one row, which shows whether a key in
+    ``unique`` (table, column) repeats or one in ``references`` (table, column,
+    parent, key) has no parent. The function returned gives a column's values in
+    such groups of keys, and its NULLs; a column of another type stays whole.
+    """
+    found = []
+    for table, column in unique:
+        found.append(_key_groups(tables[table], column).filter(F.col("_rows") > F.bit_count("_found"))
+                     .select(F.lit(f"{table}.{column}").alias("_of"), "_group"))
+    for table, column, parent, key in references:
+        known = _key_groups(tables[parent], key).select("_group", F.col("_found").alias("_known"))
+        missing = F.col("_found").bitwiseAND(F.bitwise_not(F.coalesce("_known", F.lit(0).cast("long"))))
+        groups = _key_groups(tables[table], column).join(known, "_group", "left").filter(missing != 0)
+        found += [groups.select(F.lit(name).alias("_of"), "_group") for name in (f"{table}.{column}", f"{parent}.{key}")]
+    groups = stored(union_all(found))
+
+    def narrowed(table: str, column: str) -> DataFrame:
+        values = tables[table].select(column)
+        if not isinstance(values.schema[0].dataType, T.IntegralType):
+            return values
+        own = groups.filter(F.col("_of") == f"{table}.{column}").select("_group")
+        return null_rows(values, column).unionByName(
+            values.join(own, F.shiftright(F.col(column).cast("long"), 6) == F.col("_group"), "left_semi"))
+    return narrowed
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``key``."""
     missing = orphan_values(child, column, parent, key).select(column)
@@ -195,6 +236,7 @@ def constraint_enforcement(customers: DataFrame, products: DataFrame, orders: Da
     """Every Bronze constraint violation, one row per broken rule and
     offending value with the number of rows carrying it."""
     tables = {"customers": customers, "products": products, "shop_orders": orders, "order_items": items}
+    suspicious = suspicious_keys(tables, [(table, schemas.KEYS[table]) for table in tables], schemas.REFERENCES)
 
     def grouped(df: DataFrame, table: str, rule: str, column: str, value: Column) -> DataFrame:
         return df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -208,7 +250,7 @@ def constraint_enforcement(customers: DataFrame, products: DataFrame, orders: Da
             parts.append(grouped(null_rows(df, col), table, "not_null", col, F.lit(None).cast("string")))
         uniques = [key] + (["email"] if table == "customers" else [])
         for col in uniques:
-            parts.append(duplicate_values(df, col).select(
+            parts.append(duplicate_values(suspicious(table, col), col).select(
                 F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
                 _text(F.col(col)).alias("value"), F.col("occurrences").alias("rows")))
         if schemas.LENGTH_LIMITS[table]:
@@ -216,7 +258,7 @@ def constraint_enforcement(customers: DataFrame, products: DataFrame, orders: Da
             parts.append(breaks.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"), F.lit("length").alias("rule"), "column_name", "value", "rows"))
     for child, col, parent, key in schemas.REFERENCES:
-        parts.append(orphan_values(tables[child], col, tables[parent], key).select(
+        parts.append(orphan_values(suspicious(child, col), col, suspicious(parent, key), key).select(
             F.lit(child).alias("table_name"), F.lit("references").alias("rule"), F.lit(col).alias("column_name"),
             _text(F.col(col)).alias("value"), "rows"))
     parts.append(grouped(items.filter(F.col("quantity") <= 0), "order_items", "check", "quantity",
@@ -300,7 +342,8 @@ def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     and whether it passed.
 
     Each checked column is profiled once (a count per value) for all of its
-    not-null, unique and relationship checks.
+    not-null, unique and relationship checks. Of integer keys only the
+    ``suspicious_keys`` are counted.
     """
     checks: dict[tuple[str, str], set[str]] = {}
     unique = {
@@ -333,13 +376,16 @@ def model_checks(models: Mapping[str, DataFrame]) -> DataFrame:
                 checks.setdefault((model, col), set()).add(kind)
     for key in relationships:
         checks.setdefault(key, set()).add("relationship")
+    suspicious = suspicious_keys(
+        models, [(model, col) for model, cols in unique.items() for col in cols if col != "email"],
+        [(*child, *parent) for child, parent in relationships.items()])
     parts = []
     for (model, col), kinds in checks.items():
         parent = None
         if "relationship" in kinds:
             pmodel, pkey = relationships[(model, col)]
-            parent = (models[pmodel], pkey)
-        parts.append(_column_checks(models[model], model, col, kinds, parent))
+            parent = (suspicious(pmodel, pkey), pkey)
+        parts.append(_column_checks(suspicious(model, col), model, col, kinds, parent))
     for model, col, values in accepted:
         parts.append(_count_check(unexpected_values(models[model], col, values), model, col,
                                   "accepted_values"))

@@ -92,15 +92,18 @@ class Store:
     def stage(self, name: str, rows: DataFrame) -> Files:
         """Write ``rows`` to a new folder of the table without publishing it.
 
-        Orders, order lines and the order fact are stored in blocks.
+        Orders, order lines and the order fact are stored in blocks. Rows that
+        come with the column ``BLOCK`` lie together by block already and aren't moved.
         """
-        folder, schema = f"{name}/{uuid.uuid4().hex}", rows.schema.json()
+        folder, columns = f"{name}/{uuid.uuid4().hex}", rows.drop(BLOCK).schema
+        schema = columns.json()
         if name not in IN_BLOCKS:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.option("compression", "zstd").parquet(f"{self.root}/{folder}")
             return Files(schema, [folder])
-        (rows.withColumn(BLOCK, block_of(F.col("order_id"))).hint("rebalance", BLOCK)
-         .write.partitionBy(BLOCK).parquet(f"{self.root}/{folder}"))
-        written = self.spark.read.schema(T.StructType([*rows.schema, T.StructField(BLOCK, T.LongType())])) \
+        placed = rows if BLOCK in rows.columns else (
+            rows.withColumn(BLOCK, block_of(F.col("order_id"))).hint("rebalance", BLOCK))
+        placed.write.partitionBy(BLOCK).option("compression", "zstd").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(T.StructType([*columns, T.StructField(BLOCK, T.LongType())])) \
             .parquet(f"{self.root}/{folder}")
         blocks = sorted(row[0] for row in written.select(BLOCK).distinct().collect())
         return Files(schema, [f"{folder}/{BLOCK}={block}" for block in blocks])
