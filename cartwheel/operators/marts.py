@@ -6,7 +6,7 @@ lines count (with revenue 0), unlike the analyses over sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import DEFAULT_AS_OF
@@ -16,16 +16,22 @@ from cartwheel.operators.rfm import score_rfm
 from cartwheel.operators.staging import stg_customers, stg_order_items, stg_orders, stg_products
 
 
-def fct_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+def fct_orders(orders: DataFrame, items: DataFrame, block: Column | None = None) -> DataFrame:
     """Every order, any status: Silver columns plus total_units, order_revenue
-    (0 without lines) and order_total = order_revenue + shipping_cost."""
+    (0 without lines) and order_total = order_revenue + shipping_cost.
+
+    With ``block``, a named expression of order_id, the fact also has that column, and
+    the orders of a block come in one partition, as a table stored in blocks needs them.
+    """
     lines = stg_order_items(items).groupBy("order_id").agg(
         F.sum("quantity").cast("long").alias("_units"),
         F.sum("line_revenue").alias("_revenue"),
     )
-    joined = stg_orders(orders).join(lines, "order_id", "left")
+    joined = (stg_orders(orders).join(lines, "order_id", "left") if block is None
+              else _totals_by_block(stg_orders(orders), lines, block))
     revenue = F.coalesce(F.col("_revenue"), F.lit(0)).cast(CENTS_SUM)
     return joined.select(
+        *([] if block is None else joined.columns[:1]),
         "order_id", "customer_id", "order_date", "order_status", "payment_method", "shipping_cost",
         "is_completed",
         F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("total_units"),
@@ -34,6 +40,20 @@ def fct_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _totals_by_block(orders: DataFrame, lines: DataFrame, block: Column) -> DataFrame:
+    """``orders`` after their block, with the totals of their lines.
+
+    A join moves rows by order, and storing them in blocks would move them again.
+    Here both tables go to their block at once, and each order finds its totals there.
+    """
+    rows = (orders.withColumn("_is_order", F.lit(True))
+            .unionByName(lines.filter(F.col("order_id").isNotNull()), allowMissingColumns=True).select(block, "*"))
+    name = rows.columns[0]
+    same_order = Window.partitionBy(name, "order_id")
+    return rows.repartition(name).withColumns({
+        c: F.max(c).over(same_order) for c in ("_units", "_revenue")}).filter("_is_order").drop("_is_order")
+
+
 def completed_facts(fct: DataFrame) -> DataFrame:
     return fct.filter(F.col("order_status") == F.lit("completed"))
 

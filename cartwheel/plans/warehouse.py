@@ -23,7 +23,7 @@ from cartwheel.functions.lineage import checkpoint
 from cartwheel.operators import marts, quality, staging
 from cartwheel.operators.calendar import calendar_dim_for
 from cartwheel.plans.loading import appended, referring_tables
-from cartwheel.plans.store import Files, Store
+from cartwheel.plans.store import BLOCK, Files, Store, block_of
 from cartwheel.sources import schemas
 from cartwheel.sources.csv import conform_to_schema, extract_sources
 
@@ -83,7 +83,8 @@ def silver_models(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def stage_gold(store: Store, bronze: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, Files]:
     """Build the Gold tables from Bronze, without publishing them."""
-    staged = {"fct_orders": store.stage("fct_orders", marts.fct_orders(bronze["shop_orders"], bronze["order_items"]))}
+    staged = {"fct_orders": store.stage("fct_orders", marts.fct_orders(
+        bronze["shop_orders"], bronze["order_items"], block_of(F.col("order_id")).alias(BLOCK)))}
     fct = store.open(staged["fct_orders"])
     for name, rows in {
         "dim_customers": marts.dim_customers_from_fct(bronze["customers"], fct, as_of),

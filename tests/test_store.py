@@ -5,7 +5,9 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.operators import marts
 from cartwheel.plans import loading, store as stores, warehouse
 from cartwheel.plans.store import Store
 from cartwheel.sources import schemas
@@ -50,6 +52,19 @@ def test_blocks_hold_neighbouring_orders(spark, tmp_path, monkeypatch):
     assert store.open(others).count() == 4 and store.open(files).schema == schemas.ORDERS
 
 
+def test_facts_by_block_equal_the_joined_ones(spark):
+    _, _, orders, items = shop(spark)
+    orders = orders.unionByName(orders.filter("order_id = 2")).unionByName(
+        orders.filter("order_id = 1").withColumn("order_id", F.lit(None).cast(orders.schema["order_id"].dataType)))
+    block = F.floor(F.col("order_id") / 3).alias("block")
+    placed = marts.fct_orders(orders, items, block)
+    plain = marts.fct_orders(orders, items)
+    assert placed.drop("block").schema.simpleString() == plain.schema.simpleString()
+    assert sorted(map(str, placed.drop("block").collect())) == sorted(map(str, plain.collect()))
+    places = placed.select("block", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len({r["block"] for r in places}) == 4
+
+
 def test_a_stopped_load_runs_again_and_loads_once(spark, tmp_path, stop_before_publishing):
     customers, _, orders, _ = shop(spark)
     store = Store(spark, str(tmp_path))
