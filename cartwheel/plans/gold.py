@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import DEFAULT_AS_OF
-from cartwheel.functions.lineage import checkpoint
+from cartwheel.functions.lineage import checkpoint, stored
 from cartwheel.functions.money import CENTS_SUM
 from cartwheel.operators import marts
 from cartwheel.operators.quality import union_all
@@ -31,7 +31,7 @@ def merge_into_gold(store: Store, order_feed: DataFrame, item_feed: DataFrame, a
     """
     tables = store.tables()
     staged, report = stage_corrections(store, order_feed, item_feed)
-    touched = report.select("order_id")
+    touched = stored(report.select("order_id"))
     blocks = [row[0] for row in touched.select(block_of(F.col("order_id"))).distinct().collect()]
 
     def near(name: str, files=None) -> DataFrame:
@@ -45,14 +45,14 @@ def merge_into_gold(store: Store, order_feed: DataFrame, item_feed: DataFrame, a
     others = store.open(rewritten).join(touched, "order_id", "left_anti")
     staged["fct_orders"] = untouched.plus(store.stage("fct_orders", others.unionByName(new_facts)))
 
-    buyers = checkpoint(old_facts.select("customer_id").unionByName(new_facts.select("customer_id")).distinct())
+    buyers = stored(old_facts.select("customer_id").unionByName(new_facts.select("customer_id")).distinct())
     theirs = checkpoint(store.open(staged["fct_orders"]).join(buyers, "customer_id", "left_semi"))
     accounts = store.read("customers").join(buyers, "customer_id", "left_semi")
     for name, rows in {"dim_customers": marts.dim_customers_from_fct(accounts, theirs, as_of),
                        "customer_clv": marts.customer_clv(theirs)}.items():
-        stored = store.open(tables[name])
-        changes.append(changed_rows(name, "customer_id", stored.join(buyers, "customer_id", "left_semi"), rows))
-        staged[name] = store.stage(name, stored.join(buyers, "customer_id", "left_anti").unionByName(rows))
+        old = store.open(tables[name])
+        changes.append(changed_rows(name, "customer_id", old.join(buyers, "customer_id", "left_semi"), rows))
+        staged[name] = store.stage(name, old.join(buyers, "customer_id", "left_anti").unionByName(rows))
 
     scores = store.open(tables["customer_rfm"])
     values = marts.customer_rfm_values(theirs, as_of)
