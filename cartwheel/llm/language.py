@@ -72,6 +72,14 @@ class LanguageModel:
         return found, sizes
 
 
+def _unit_rows(buckets: pd.Series) -> np.ndarray:
+    """A row of length 1 per text, from the numbers of its n-gram buckets."""
+    rows = np.zeros((len(buckets), BUCKETS), np.float32)
+    for row, marked in zip(rows, buckets, strict=True):
+        row[marked] = len(marked) ** -0.5
+    return rows
+
+
 def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks_per_language: int = 60,
                        ridge: float = 0.1) -> LanguageModel:
     """Fit on ``labelled`` rows of ``doc_id``, ``text`` and ``lang``.
@@ -97,16 +105,22 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks_p
     languages = sorted(sample["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    rows = np.zeros((len(sample), BUCKETS), np.float32)
-    for row, marked in zip(rows, sample["buckets"], strict=True):
-        row[marked] = len(marked) ** -0.5
     is_landmark = (sample.groupby("lang").cumcount() < landmarks_per_language).to_numpy()
-    landmarks = rows[is_landmark]
-    kernel = (rows @ landmarks.T).astype(np.float64)
+    landmarks = sample["buckets"][is_landmark]
+    # Only two blocks of texts at a time have all their places, to spare the driver's memory.
+    kernel = np.empty((len(sample), len(landmarks)))
+    for left in range(0, len(landmarks), BLOCK_ROWS):
+        block = _unit_rows(landmarks.iloc[left:left + BLOCK_ROWS]).T
+        for top in range(0, len(sample), BLOCK_ROWS):
+            kernel[top:top + BLOCK_ROWS, left:left + BLOCK_ROWS] = (
+                _unit_rows(sample["buckets"].iloc[top:top + BLOCK_ROWS]) @ block)
     targets = (sample["lang"].to_numpy()[:, None] == np.array(languages)).astype(np.float64)
     coefficients = np.linalg.lstsq(
         kernel.T @ kernel + ridge * kernel[is_landmark], kernel.T @ targets, rcond=None)[0]
-    return LanguageModel(languages, (landmarks.T @ coefficients).astype(np.float32))
+    weights = np.zeros((BUCKETS, len(languages)))
+    for marked, own in zip(landmarks, coefficients, strict=True):
+        weights[marked] += np.float32(len(marked) ** -0.5) * own
+    return LanguageModel(languages, weights.astype(np.float32))
 
 
 def has_letter(text: str) -> Column:

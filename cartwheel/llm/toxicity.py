@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from math import erfc, exp, sqrt
+from statistics import NormalDist
 from zlib import crc32
 
 import numpy as np
@@ -55,7 +56,9 @@ def features(word: bytes) -> list[int]:
     return [crc32(word), *(crc32(word[:n] + b"-") for n in STEM_BYTES if n < len(word))]
 
 
-BLOCK_ROWS = 1000
+#: Training texts and features that are made numbers at once.
+BLOCK_ROWS = 500
+BLOCK_FEATURES = 512
 
 
 @dataclass(frozen=True)
@@ -90,26 +93,49 @@ def _telling_features(ids: pd.Series, toxic: np.ndarray, most: int, false_share:
     Features that exactly the same texts hold come as one group.
     """
     marks = np.random.default_rng(1).integers(1 << 50, size=len(ids))  # their sum tells sets of texts apart
-    counts = []
-    for start in range(0, max(len(ids), 1), BLOCK_ROWS):
+    found = pd.DataFrame({"size": [], "sum": [], "texts": []}, index=pd.Index([], dtype=np.int64), dtype=np.int64)
+    for start in range(0, len(ids), BLOCK_ROWS):
         rows = slice(start, start + BLOCK_ROWS)
         held = ids.iloc[rows].str.len()
-        flat = pd.DataFrame({"feature": np.concatenate(ids.iloc[rows].to_list() or [[]]).astype(np.int64),
-                             "toxic": np.repeat(toxic[rows], held), "texts": np.repeat(marks[rows], held)})
-        counts.append(flat.groupby("feature").agg(size=("toxic", "size"), sum=("toxic", "sum"), texts=("texts", "sum")))
-    found = pd.concat(counts).groupby(level=0).sum()
-    n, share = len(toxic), toxic.mean()
+        flat = pd.DataFrame({"feature": np.concatenate(ids.iloc[rows].to_list()).astype(np.int64, copy=False),
+                             "toxic": np.repeat(toxic[rows] == 1, held), "texts": np.repeat(marks[rows], held)})
+        counts = flat.groupby("feature").agg(size=("toxic", "size"), sum=("toxic", "sum"), texts=("texts", "sum"))
+        found = pd.concat([found, counts]).groupby(level=0).sum()
+    n, share, features_seen = len(toxic), toxic.mean(), len(found)
     expected = found["size"] * share
     spread = expected * (1 - share) * (1 - found["size"] / n) + 1e-9
     found["chi"] = (found["sum"] - expected) ** 2 / spread
+    # No feature passes below the value that chance alone exceeds with this probability.
+    found = found[found["chi"] >= NormalDist().inv_cdf(1 - false_share / 2) ** 2 * (1 - 1e-9)]
     found = found.sort_values("chi", ascending=False, kind="stable")
     chance = np.array([erfc(sqrt(chi / 2)) for chi in found["chi"]])
-    passed = np.flatnonzero(chance <= false_share * np.arange(1, len(found) + 1) / len(found))
+    passed = np.flatnonzero(chance <= false_share * np.arange(1, len(found) + 1) / features_seen)
     found = found.head(passed[-1] + 1 if len(passed) else 0)
     found = found[found["sum"] > found["size"] * share]
     return [list(group) for group in found.groupby("texts", sort=False).groups.values()][:most]
 
 
+def _solve(curve: list[np.ndarray], slope: np.ndarray, strips: list[slice]) -> np.ndarray:
+    """Solve the positive definite system ``curve`` for ``slope`` by block elimination.
+
+    The matrix comes as strips of rows, each from its own diagonal block to the
+    right, and is overwritten. So the driver holds half of it, where NumPy's
+    solver needs it whole and a copy.
+    """
+    found = slope.copy()
+    for i, (own, strip) in enumerate(zip(strips, curve, strict=True)):
+        size = len(strip)
+        solved = np.linalg.solve(strip[:, :size], np.column_stack([strip[:, size:], found[own]]))
+        for below, rest in zip(strips[i + 1:], curve[i + 1:], strict=True):
+            factor = strip[:, below.start - own.start:below.stop - own.start].T
+            rest -= factor @ solved[:, below.start - own.stop:-1]
+            found[below] -= factor @ solved[:, -1]
+        strip[:, size:], found[own] = solved[:, :-1], solved[:, -1]
+    for own, strip in zip(reversed(strips), reversed(curve), strict=True):
+        found[own] -= strip[:, len(strip):] @ found[own.stop:]
+    return found
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_features: int = 3000,
                        ridge: float = 1e-5, fairness: float = 10.0) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
@@ -133,11 +159,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     if sample["toxic"].nunique() < 2:
         return ToxicityModel(30.0 if (sample["toxic"] == 1).any() else -30.0, {})
     toxic = sample["toxic"].to_numpy(float)
-    seen = set(chain.from_iterable(sample["ids"]))
+    named = {crc32(term.encode()) for kind in IDENTITY_TERMS for term in kind}
+    seen = set().union(*map(named.intersection, sample["ids"]))
     terms = {f for kind in IDENTITY_TERMS if any(crc32(term.encode()) in seen for term in kind)
              for term in kind for f in features(term.encode())}
     telling = [[f for f in group if f not in terms] for group in _telling_features(sample["ids"], toxic, max_features)]
-    chosen = [*filter(None, telling), *([term] for term in sorted(terms))]
+    chosen = [*([term] for term in sorted(terms)), *filter(None, telling)]
     place = {word: i for i, group in enumerate(chosen) for word in group}
     # One column of this height is penalised like a column of ones for each feature of the group.
     height = np.sqrt([len(group) for group in chosen])
@@ -145,31 +172,40 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 3000
     # Kept as one byte a mark and only made numbers in blocks of rows, to spare the driver's memory.
     present = np.zeros((len(sample), len(chosen) + 1), bool)
     present[:, -1] = True
-    penalty = np.zeros((len(chosen) + 1, len(chosen) + 1))
+    swapped = np.zeros((len(terms), len(terms)))  # penalty for what swaps of group words change
     for row, ids in zip(present, sample["ids"], strict=True):
         row[[place[i] for i in ids if i in place]] = True
         for gone, come in _swaps({i for i in ids if i in terms}):
             places = [place[f] for f in (*gone, *come)]
             signs = np.array([-1] * len(gone) + [1] * len(come))
-            penalty[np.ix_(places, places)] += np.outer(signs, signs)
-    penalty *= fairness / len(sample)
-    penalty[np.diag_indices_from(penalty)] += ridge * np.array([1.0] * len(chosen) + [1e-3])
+            swapped[np.ix_(places, places)] += np.outer(signs, signs)
+    swapped *= fairness / len(sample)
+    ridges = ridge * np.array([1.0] * len(chosen) + [1e-3])
+    del sample
 
     # A rare label weighs more than its share, so that it isn't explained away, but less than the
     # common one, which texts without any telling word then get.
     odds = np.sqrt(toxic.mean() / (1 - toxic.mean()))
     weight = np.where(toxic == 1, odds / toxic.sum(), 1 / (1 - toxic).sum()) / (1 + odds)
     w = np.zeros(len(chosen) + 1)
+    strips = [slice(i, min(i + BLOCK_FEATURES, len(w))) for i in range(0, len(w), BLOCK_FEATURES)]
     for _ in range(60):  # Newton steps
-        slope, curve = penalty @ w, penalty.copy()
-        for start in range(0, len(sample), BLOCK_ROWS):
+        slope = ridges * w
+        slope[:len(terms)] += swapped @ w[:len(terms)]
+        curve = [np.zeros((own.stop - own.start, len(w) - own.start)) for own in strips]
+        for own, strip in zip(strips, curve, strict=True):
+            strip[np.diag_indices(len(strip))] += ridges[own]
+            part = swapped[own, own.start:]
+            strip[:len(part), :part.shape[1]] += part
+        for start in range(0, len(present), BLOCK_ROWS):
             rows = slice(start, start + BLOCK_ROWS)
             block = present[rows] * np.append(height, 1.0)
             p = 1 / (1 + np.exp(-np.clip(block @ w, -30, 30)))
             slope += block.T @ (weight[rows] * (p - toxic[rows]))
             block *= np.sqrt(weight[rows] * p * (1 - p))[:, None]
-            curve += block.T @ block
-        step = np.linalg.solve(curve, slope)
+            for own, strip in zip(strips, curve, strict=True):
+                strip += block[:, own].T @ block[:, own.start:]
+        step = _solve(curve, slope, strips)
         w -= step / max(1.0, np.abs(step).max() / 3)
         if np.abs(step).max() < 1e-4:
             break

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -59,3 +60,19 @@ def test_every_labelled_document_counts_for_the_limits(spark):
     model = fit_language_model(docs.where("doc_id >= 9000"))
     sizes = {r["_size"] for r in _identified(docs, model).select("_size").distinct().collect()}
     assert len(sizes) > 4 and {size for _, size in lowest_scores(docs, model)} == sizes
+
+
+def test_fit_does_not_hold_all_places_of_every_text(spark):
+    # Made-up texts in six made-up languages. All their places at once would take 157 MB.
+    labelled = spark.range(1200).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("l"), F.col("id") % 6).alias("lang"),
+        F.concat_ws(" ", *[F.translate(F.hex(F.col("id") % 6 * 7919 + F.col("id") * i), "0123456789", "ghijklmnop")
+                           for i in range(20)]).alias("text"))
+    tracemalloc.start()
+    try:
+        model = fit_language_model(labelled)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == [f"l{i}" for i in range(6)]
+    assert peak < 60_000_000

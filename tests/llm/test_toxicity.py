@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+from itertools import islice, product
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -52,3 +55,20 @@ def test_labels_without_telling_words_reject_nothing(spark):
     docs = documents(spark, [f"w{i}" for i in range(50)])
     labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
     assert score_toxicity(docs, fit_toxicity_model(docs, labels)).where("predicted = 1").count() == 0
+
+
+def test_fit_holds_less_than_two_matrices_of_all_features(spark):
+    # Made-up words, each in about half of the toxic texts and in no other.
+    words, random = ["".join(w) for w in islice(product("abcdefghijkl", repeat=4), 2000)], Random(1)
+    docs = documents(spark, [" ".join(random.sample(words, 1000)) for _ in range(200)] + ["in the morning"] * 200)
+    labels = docs.select("doc_id", (F.col("doc_id") < 200).cast("int").alias("toxic"))
+    tracemalloc.start()
+    try:
+        model = fit_toxicity_model(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.weights) == 2000
+    assert peak < 2 * 8 * 2000 ** 2
+    asked = documents(spark, [" ".join(words[:500]), "in the morning"])
+    assert [r["predicted"] for r in score_toxicity(asked, model).orderBy("doc_id").collect()] == [1, 0]
